@@ -27,7 +27,7 @@ def whole_days(later: Column | str, earlier: Column | str) -> Column:
 def elapsed_hours(later: Column | str, earlier: Column | str) -> Column:
     """Exact elapsed time from ``earlier`` to ``later`` in hours, as a double (negative if earlier is later)."""
     seconds = (_col(later) - _col(earlier)).cast("interval second").cast("decimal(38,6)")
-    return (seconds / F.lit(3600)).cast("double")
+    return seconds.cast("double") / F.lit(3600.0)
 
 
 def calendar_age_key(as_of: Column, birth: Column | str) -> Column:
