@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
 from ..functions.time import elapsed_hours, whole_days
-from .sequence import DEFAULT_SPLIT, KeySplit, last_before_within_key, lead_within_key, tag_parts
+from .sequence import DEFAULT_SPLIT, KeySplit, hot_keys, last_before_within_key, lead_within_key
 
 STAY_COLUMNS = ["admission_id", "patient_id", "admitted_at", "discharged_at", "specialty_id"]
 NEXT_COLUMNS = ["next_admission_id", "next_admitted_at", "next_discharged_at"]
@@ -54,6 +54,7 @@ def stay_sequence(
     admissions: DataFrame,
     period: Period | None = DEFAULT_PERIOD,
     split: KeySplit = DEFAULT_SPLIT,
+    hot: list | None = None,
 ) -> DataFrame:
     """Every stay in the period with the id, entry, discharge and specialty of the patient's next stay.
 
@@ -61,11 +62,19 @@ def stay_sequence(
     ``next_discharged_at``, ``next_specialty_id``; the ``next_`` values are NULL
     for a patient's last stay. The specialty of the next stay is carried along
     so that reports on both stays need no second read of admissions.
+    Patients with very many stays are split by entry day (see
+    :mod:`staywise.operators.sequence`); ``hot`` lists them when already known.
     """
     stays = stays_in_period(admissions, period).select(*STAY_COLUMNS)
-    tagged = tag_parts(stays, "patient_id", F.to_date("admitted_at"), split)
     carry = ["admission_id", "admitted_at", "discharged_at", "specialty_id"]
-    return lead_within_key(tagged, "patient_id", ORDER, carry, _days(period), split)
+    return lead_within_key(
+        stays, "patient_id", ORDER, carry, F.to_date("admitted_at"), _days(period), split, hot=hot
+    )
+
+
+def heavy_patients(admissions: DataFrame, period: Period | None = DEFAULT_PERIOD, split: KeySplit = DEFAULT_SPLIT):
+    """Patients with so many stays in the period that their sequence is split by entry day."""
+    return hot_keys(stays_in_period(admissions, period), "patient_id", split)
 
 
 def next_admission(
@@ -183,12 +192,14 @@ def readmission_chains(
     runs are then pre-aggregated like any group, so a very long run is no
     harder than a short one.
     """
-    seq = stay_sequence(admissions, period, split)
+    hot = heavy_patients(admissions, period, split)
+    seq = stay_sequence(admissions, period, split, hot=hot)
     flagged = seq.withColumn("_early", F.coalesce(_is_early(gap), F.lit(False))).withColumn(
         "_break", F.when(~F.col("_early"), F.col("admission_id"))
     )
-    tagged = tag_parts(flagged, "patient_id", F.to_date("admitted_at"), split)
-    marked = last_before_within_key(tagged, "patient_id", ORDER, "_break", "_run", _days(period), split)
+    marked = last_before_within_key(
+        flagged, "patient_id", ORDER, "_break", "_run", F.to_date("admitted_at"), _days(period), split, hot=hot
+    )
     runs = (
         marked.filter(F.col("_early"))
         .groupBy("patient_id", "_run")

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
-_HOT = "_hot"
 
 
 @dataclass(frozen=True)
@@ -49,38 +48,38 @@ class KeySplit:
 DEFAULT_SPLIT = KeySplit()
 
 
-def hot_keys(df: DataFrame, key: str, split: KeySplit = DEFAULT_SPLIT) -> DataFrame:
-    """The heaviest keys of ``df`` (at most ``split.max_keys`` rows), flagged ``_hot``.
+def hot_keys(df: DataFrame, key: str, split: KeySplit = DEFAULT_SPLIT) -> list:
+    """The heaviest keys of ``df``: at most ``split.max_keys`` values, heaviest first.
 
-    Counts are pre-aggregated map-side on a sample; only keys over the
-    threshold survive, so the result is small by construction.
+    Counts are pre-aggregated map-side on a sample, and only keys over the
+    threshold come back to the driver, so the result is bounded by
+    ``max_keys`` whatever the data volume. An empty list (the usual case)
+    lets callers run the plain per-key window with nothing added.
     """
-    keys = df.select(key)
+    if split.max_keys <= 0:
+        return []
+    keys = df.select(key).filter(F.col(key).isNotNull())
     threshold = split.min_rows
     if split.sample_fraction < 1.0:
         keys = keys.sample(fraction=split.sample_fraction, seed=split.seed)
         threshold = max(1, math.ceil(split.min_rows * split.sample_fraction))
-    return (
+    heavy = (
         keys.groupBy(key)
         .count()
         .filter(F.col("count") >= threshold)
         .orderBy(F.desc("count"), F.asc(key))
         .limit(split.max_keys)
-        .select(key, F.lit(True).alias(_HOT))
     )
+    return [row[key] for row in heavy.collect()]
 
 
-def tag_parts(df: DataFrame, key: str, bucket: Column, split: KeySplit = DEFAULT_SPLIT) -> DataFrame:
-    """Add ``_part``: ``bucket`` for rows of heavy keys, NULL otherwise.
+def tag_parts(df: DataFrame, key: str, bucket: Column, hot: list) -> DataFrame:
+    """Add ``_part``: ``bucket`` for rows of the ``hot`` keys, NULL otherwise.
 
     ``bucket`` must be non-decreasing in the sequence order (e.g. the day of
     the ordering timestamp), so that parts follow each other in that order.
-    The heavy-key table has at most ``split.max_keys`` rows, so it is
-    broadcast.
     """
-    hot = hot_keys(df, key, split)
-    tagged = df.join(F.broadcast(hot), key, "left")
-    return tagged.withColumn(PART, F.when(F.col(_HOT), bucket)).drop(_HOT)
+    return df.withColumn(PART, F.when(F.col(key).isin(hot), bucket))
 
 
 def _boundary_join(rows: DataFrame, parts: DataFrame, key: str, parts_bound: int, split: KeySplit) -> DataFrame:
@@ -90,25 +89,35 @@ def _boundary_join(rows: DataFrame, parts: DataFrame, key: str, parts_bound: int
 
 
 def lead_within_key(
-    tagged: DataFrame,
+    df: DataFrame,
     key: str,
     order: list[str],
     carry: list[str],
+    bucket: Column,
     parts_bound: int,
     split: KeySplit = DEFAULT_SPLIT,
     prefix: str = "next_",
+    hot: list | None = None,
 ) -> DataFrame:
     """For each row, ``prefix + c`` for ``c`` in ``carry``: the values of the following row of its key.
 
     ``carry[0]`` must be non-null on every row (a unique id), since a NULL
-    there marks the last row of a part. ``parts_bound`` bounds the number of
-    parts of one key (e.g. the days in the period).
+    there marks the last row of a part. ``bucket`` splits heavy keys into
+    parts and ``parts_bound`` bounds the number of parts of one key (e.g. the
+    days in the period). ``hot`` is the list of heavy keys when the caller
+    has found it already (see :func:`hot_keys`).
     """
+    hot = hot_keys(df, key, split) if hot is None else hot
+    if not hot:
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in carry])
+
+    tagged = tag_parts(df, key, bucket, hot)
     w = Window.partitionBy(key, PART).orderBy(*order)
     led = tagged.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in carry])
 
     firsts = (
-        tagged.filter(F.col(PART).isNotNull())
+        tagged.filter(F.col(key).isin(hot))
         .groupBy(key, PART)
         .agg(F.min(F.struct(*order, *[F.col(c).alias("v_" + c) for c in carry])).alias("_first"))
     )
@@ -121,25 +130,32 @@ def lead_within_key(
         F.when(at_end, F.col("_following")["v_" + c]).otherwise(F.col(prefix + c)).alias(prefix + c)
         for c in carry
     ]
-    keep = [c for c in tagged.columns if c != PART]
-    return joined.select(*keep, *fixed)
+    return joined.select(*df.columns, *fixed)
 
 
 def last_before_within_key(
-    tagged: DataFrame,
+    df: DataFrame,
     key: str,
     order: list[str],
     value: str,
     out: str,
+    bucket: Column,
     parts_bound: int,
     split: KeySplit = DEFAULT_SPLIT,
+    hot: list | None = None,
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` among strictly earlier rows of the same key, else NULL."""
+    hot = hot_keys(df, key, split) if hot is None else hot
+    if not hot:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+
+    tagged = tag_parts(df, key, bucket, hot)
     w = Window.partitionBy(key, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = tagged.withColumn(out, F.last(value, ignorenulls=True).over(w))
 
     last_in_part = (
-        tagged.filter(F.col(PART).isNotNull())
+        tagged.filter(F.col(key).isin(hot))
         .groupBy(key, PART)
         .agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v"))))["_v"].alias("_last"))
     )
@@ -147,5 +163,4 @@ def last_before_within_key(
     carried = last_in_part.select(key, PART, F.last("_last", ignorenulls=True).over(w_parts).alias("_carry"))
 
     joined = _boundary_join(within, carried, key, parts_bound, split)
-    keep = [c for c in tagged.columns if c != PART]
-    return joined.select(*keep, F.coalesce(F.col(out), F.col("_carry")).alias(out))
+    return joined.select(*df.columns, F.coalesce(F.col(out), F.col("_carry")).alias(out))

@@ -66,10 +66,15 @@ def patient_profile(
     return t.patients.select(*cols)
 
 
+def _role_ids(pairs: DataFrame) -> DataFrame:
+    """Ids of both stays of every pair, from one pass over the pairs."""
+    return pairs.select(F.explode(F.array("admission_id", "next_admission_id")).alias("admission_id"))
+
+
 def with_diagnoses(t: Tables, pairs: DataFrame) -> DataFrame:
     """Add principal and secondary codes of both stays of each pair (NULL when a stay has none)."""
     known = known_links(t.admission_diagnoses, t.diagnoses)
-    role_ids = pairs.select("admission_id").union(pairs.select(F.col("next_admission_id").alias("admission_id")))
+    role_ids = _role_ids(pairs)
     per_stay = (
         known.join(role_ids, "admission_id", "left_semi")
         .groupBy("admission_id")
@@ -86,7 +91,7 @@ def with_diagnoses(t: Tables, pairs: DataFrame) -> DataFrame:
 def principal_codes_of_pairs(t: Tables, pairs: DataFrame) -> DataFrame:
     """Add ``principal_code`` and ``next_principal_code`` of both stays of each pair."""
     known = known_links(t.admission_diagnoses, t.diagnoses).filter(F.col("priority") == PRINCIPAL)
-    role_ids = pairs.select("admission_id").union(pairs.select(F.col("next_admission_id").alias("admission_id")))
+    role_ids = _role_ids(pairs)
     per_stay = (
         known.join(role_ids, "admission_id", "left_semi")
         .groupBy("admission_id")
