@@ -22,7 +22,7 @@ NONE = KeySplit(max_keys=0)
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: [(v is None, str(v)) for v in r])
 
 
 def test_split_matches_plain_window(spark, data_root):

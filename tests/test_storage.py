@@ -10,7 +10,7 @@ from staywise.sources.storage import TableExists, VersionedTable, fresh_location
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: [(v is None, str(v)) for v in r])
 
 
 @pytest.fixture(scope="module")
