@@ -128,6 +128,10 @@ def readmissions_by_age_band_sex(spark: SparkSession, tables_dir: str) -> DataFr
     return readmissions.readmissions_by_age_band_sex(_t(spark, tables_dir))
 
 
+def readmission_rate_by_age_band_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readmissions.readmission_rate_by_age_band_sex(_t(spark, tables_dir))
+
+
 def specialty_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readmissions.specialty_transitions(_t(spark, tables_dir))
 
@@ -286,3 +290,10 @@ def admissions_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readmission_detail_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.readmission_detail_export(_t(spark, tables_dir), fresh_location(spark, "readmission-detail"))
+
+
+def readmission_detail_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    location = fresh_location(spark, "admissions-by-month")
+    stored.store_admissions_by_month(t, location)
+    return stored.readmission_detail_by_period(t, location)

@@ -240,6 +240,31 @@ def readmissions_by_age_band_sex(
     return joined.groupBy("age_band", "sex").agg(F.sum("n").cast("bigint").alias("readmissions"))
 
 
+def readmission_rate_by_age_band_sex(
+    t: Tables,
+    period: Period = DEFAULT_PERIOD,
+    gap: Gap = DEFAULT_GAP,
+    as_of=None,
+    split: KeySplit = DEFAULT_SPLIT,
+) -> DataFrame:
+    """Per age band and sex of registered patients: stays in the period, index stays of early readmissions, share.
+
+    Stays and readmissions are counted per patient first, so the join with
+    the patient table carries one row per patient whatever their number of
+    stays.
+    """
+    seq = stay_sequence(t.admissions, period, split)
+    per_patient = seq.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_is_early(gap)).alias("r")
+    )
+    profile = t.patients.select("patient_id", age_band("birth_date", as_of).alias("age_band"), "sex")
+    joined = per_patient.join(profile, "patient_id")
+    counts = joined.groupBy("age_band", "sex").agg(
+        F.sum("n").cast("bigint").alias("stays"), F.sum("r").cast("bigint").alias("readmissions")
+    )
+    return counts.select("age_band", "sex", "stays", "readmissions", rate("readmissions", "stays"))
+
+
 def specialty_transitions(
     t: Tables, period: Period = DEFAULT_PERIOD, gap: Gap = DEFAULT_GAP, split: KeySplit = DEFAULT_SPLIT
 ) -> DataFrame:

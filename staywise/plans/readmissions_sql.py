@@ -79,6 +79,13 @@ SELECT {AGE_BAND} AS age_band, p.sex, count(*) AS readmissions
 FROM early_pairs r JOIN patients p ON p.patient_id = r.patient_id
 GROUP BY 1, 2"""
 
+READMISSION_RATE_BY_AGE_BAND_SEX_SQL = f"""WITH {STAY_SEQUENCE_CTE}
+SELECT {AGE_BAND} AS age_band, p.sex, count(*) AS stays,
+       count(*) FILTER (WHERE {IS_EARLY}) AS readmissions,
+       (count(*) FILTER (WHERE {IS_EARLY}))::DOUBLE / count(*) AS rate
+FROM stay_sequence JOIN patients p ON p.patient_id = stay_sequence.patient_id
+GROUP BY 1, 2"""
+
 SPECIALTY_TRANSITIONS_SQL = f"""WITH {EARLY_PAIRS_CTE}
 SELECT sp1.specialty_name, sp2.specialty_name AS next_specialty_name, count(*) AS readmissions
 FROM early_pairs r

@@ -94,6 +94,13 @@ def merge_admission_summary(t: Tables, location: str, period: Period = DEFAULT_P
     return read_summary(t, location)
 
 
+def store_admissions_by_month(t: Tables, location: str) -> int:
+    """Store all admissions divided by entry month at ``location`` as a new committed version."""
+    store = VersionedTable(t.spark, location)
+    laid_out = t.admissions.withColumn("admit_month", month_text("admitted_at"))
+    return store.write(laid_out, replace=True, partition_by=["admit_month"])
+
+
 def admissions_month_layout(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Store all admissions divided by entry month at ``location``, then read one period back.
 
@@ -101,9 +108,7 @@ def admissions_month_layout(t: Tables, location: str, period: Period = DEFAULT_P
     those month folders (partition pruning); stays with no entry time are in
     a folder of their own and never read for a period.
     """
-    store = VersionedTable(t.spark, location)
-    laid_out = t.admissions.withColumn("admit_month", month_text("admitted_at"))
-    store.write(laid_out, replace=True, partition_by=["admit_month"])
+    store_admissions_by_month(t, location)
     return read_period(t, location, period)
 
 
@@ -115,6 +120,25 @@ def read_period(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> Da
     return stays_in_period(months, period).select(*[f.name for f in ADMISSIONS.fields])
 
 
+def readmission_detail_by_period(
+    t: Tables,
+    location: str,
+    period: Period = DEFAULT_PERIOD,
+    gap: Gap = DEFAULT_GAP,
+    as_of=None,
+    split: KeySplit = DEFAULT_SPLIT,
+) -> DataFrame:
+    """The masked detail for ``period``, reading admissions from the month layout at ``location``.
+
+    Only the month folders of the period are listed and scanned, so a yearly
+    report over a table of many years reads one year of stays. The rows are
+    those of :func:`~staywise.plans.readmissions.readmission_detail` over the
+    stored admissions.
+    """
+    stays = read_period(t, location, period)
+    return readmission_detail(t.replace(admissions=stays), period, gap, as_of, split)
+
+
 def readmission_detail_export(
     t: Tables,
     folder: str,

@@ -16,3 +16,5 @@ FROM admissions
 WHERE {IN_PERIOD}"""
 
 READMISSION_DETAIL_EXPORT_SQL = READMISSION_DETAIL_SQL
+
+READMISSION_DETAIL_BY_PERIOD_SQL = READMISSION_DETAIL_SQL

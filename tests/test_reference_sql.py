@@ -41,6 +41,11 @@ CASES = {
     "repeat_readmitters": (jobs.repeat_readmitters, rs.REPEAT_READMITTERS_SQL, False),
     "same_principal_readmissions": (jobs.same_principal_readmissions, rs.SAME_PRINCIPAL_READMISSIONS_SQL, False),
     "principal_code_transitions": (jobs.principal_code_transitions, rs.PRINCIPAL_CODE_TRANSITIONS_SQL, False),
+    "readmission_rate_by_age_band_sex": (
+        jobs.readmission_rate_by_age_band_sex,
+        rs.READMISSION_RATE_BY_AGE_BAND_SEX_SQL,
+        False,
+    ),
     "readmission_rate_by_diagnosis": (jobs.readmission_rate_by_diagnosis, rs.READMISSION_RATE_BY_DIAGNOSIS_SQL, False),
     "readmission_rate_by_specialty": (jobs.readmission_rate_by_specialty, rs.READMISSION_RATE_BY_SPECIALTY_SQL, False),
     "patient_stay_counts": (jobs.patient_stay_counts, rs.PATIENT_STAY_COUNTS_SQL, False),
@@ -75,6 +80,7 @@ CASES = {
     "refresh_admission_summary": (jobs.refresh_admission_summary, ss.STORED_ADMISSION_SUMMARY_SQL, False),
     "merge_admission_summary": (jobs.merge_admission_summary, ss.STORED_ADMISSION_SUMMARY_SQL, False),
     "admissions_month_layout": (jobs.admissions_month_layout, ss.ADMISSIONS_MONTH_LAYOUT_SQL, False),
+    "readmission_detail_by_period": (jobs.readmission_detail_by_period, ss.READMISSION_DETAIL_BY_PERIOD_SQL, True),
     "readmission_detail_export": (jobs.readmission_detail_export, ss.READMISSION_DETAIL_EXPORT_SQL, False),
 }
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from staywise import Tables
+from staywise import Period, Tables
 from staywise.operators.diagnoses import admission_summary
 from staywise.plans import readmissions, stored
 from staywise.sources.storage import TableExists, VersionedTable, fresh_location
@@ -80,6 +80,18 @@ def test_month_layout_reads_only_period_months(spark, current):
     assert "PartitionFilters: [admit_month" in plan and "INSET 2024-01" in plan
 
 
+def test_detail_by_period_matches_detail_and_prunes_months(spark, current):
+    location = fresh_location(spark, "admissions-by-month")
+    stored.store_admissions_by_month(current, location)
+    spring = Period("2024-03-01", "2024-05-31 23:59:59.999999")
+    got = stored.readmission_detail_by_period(current, location, period=spring, as_of="2025-01-01")
+    want = readmissions.readmission_detail(current, period=spring, as_of="2025-01-01")
+    assert want.count() > 0
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2024-03" in plan and "2024-06" not in plan
+
+
 def test_export_rerun_replaces(spark, current):
     folder = fresh_location(spark, "readmission-detail")
     first = _rows(stored.readmission_detail_export(current, folder, as_of="2025-01-01"))
