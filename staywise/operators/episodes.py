@@ -46,6 +46,14 @@ def stays_in_period(admissions: DataFrame, period: Period | None = DEFAULT_PERIO
     return admissions.filter(cond)
 
 
+def _sequenced_stays(admissions: DataFrame, period: Period | None) -> DataFrame:
+    # A stay is sequenced within its patient, so it needs a patient id. Stating
+    # it here (rather than leaving Spark to infer it from a later patient join
+    # in some reports only) gives every report the same scan and shuffle of
+    # admissions, which Spark then computes once when a report uses it twice.
+    return stays_in_period(admissions, period).filter(F.col("patient_id").isNotNull()).select(*STAY_COLUMNS)
+
+
 def _days(period: Period | None) -> int:
     return _UNBOUNDED_DAYS if period is None else period.days()
 
@@ -65,7 +73,7 @@ def stay_sequence(
     Patients with very many stays are split by entry day (see
     :mod:`staywise.operators.sequence`); ``hot`` lists them when already known.
     """
-    stays = stays_in_period(admissions, period).select(*STAY_COLUMNS)
+    stays = _sequenced_stays(admissions, period)
     carry = ["admission_id", "admitted_at", "discharged_at", "specialty_id"]
     return lead_within_key(
         stays, "patient_id", ORDER, carry, F.to_date("admitted_at"), _days(period), split, hot=hot

@@ -109,8 +109,12 @@ def lead_within_key(
     """
     hot = hot_keys(df, key, split) if hot is None else hot
     if not hot:
+        # One lead of a struct of all carried columns: every consumer of the
+        # result then reads the same input columns, so reports that use the
+        # sequence twice share one shuffle of it.
         w = Window.partitionBy(key).orderBy(*order)
-        return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in carry])
+        led = df.select("*", F.lead(F.struct(*carry)).over(w).alias("_next"))
+        return led.select(*df.columns, *[F.col("_next")[c].alias(prefix + c) for c in carry])
 
     tagged = tag_parts(df, key, bucket, hot)
     w = Window.partitionBy(key, PART).orderBy(*order)
