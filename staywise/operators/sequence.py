@@ -109,12 +109,20 @@ def lead_within_key(
     """
     hot = hot_keys(df, key, split) if hot is None else hot
     if not hot:
-        # One lead of a struct of all carried columns: every consumer of the
-        # result then reads the same input columns, so reports that use the
-        # sequence twice share one shuffle of it.
-        w = Window.partitionBy(key).orderBy(*order)
-        led = df.select("*", F.lead(F.struct(*carry)).over(w).alias("_next"))
-        return led.select(*df.columns, *[F.col("_next")[c].alias(prefix + c) for c in carry])
+        # Every column other than the key goes through the window as one
+        # struct, and that struct is what is led. The shuffled rows are then
+        # the same whichever columns a consumer keeps, so a report that uses
+        # the sequence twice (pairs, and the ids of the pairs' stays) reuses
+        # one shuffle of the input instead of pruning each use differently.
+        # The sort keys travel twice (in the struct and as sort columns); leading
+        # a struct built from separate columns instead would be projected
+        # before the shuffle and differ between uses again.
+        row = [c for c in df.columns if c != key]
+        w = Window.partitionBy(key).orderBy(*[F.col("_row")[c] for c in order])
+        packed = df.select(key, F.struct(*row).alias("_row"))
+        led = packed.select("*", F.lead("_row").over(w).alias("_next"))
+        current = [F.col(key) if c == key else F.col("_row")[c].alias(c) for c in df.columns]
+        return led.select(*current, *[F.col("_next")[c].alias(prefix + c) for c in carry])
 
     tagged = tag_parts(df, key, bucket, hot)
     w = Window.partitionBy(key, PART).orderBy(*order)

@@ -38,3 +38,14 @@ def test_sequence_uses_one_window_and_prunes_columns(spark, folder):
 
 def test_top_k_is_a_bounded_sort(spark, folder):
     assert "TakeOrderedAndProject" in _plan(jobs.top_diagnoses(spark, folder))
+
+
+def test_detail_shuffles_stays_by_patient_once(spark, folder):
+    # The detail uses the stay sequence for the pairs and for the ids of the
+    # pairs' stays; after running, the second use reads the first one's shuffle.
+    df = jobs.readmission_detail(spark, folder)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    patient_shuffles = [line for line in final.splitlines() if "hashpartitioning(patient_id" in line]
+    assert len(patient_shuffles) == 2, patient_shuffles
+    assert sum("ReusedExchange" in line for line in patient_shuffles) == 1, patient_shuffles
