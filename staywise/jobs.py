@@ -204,6 +204,10 @@ def length_of_stay_by_specialty(spark: SparkSession, tables_dir: str) -> DataFra
     return dxp.length_of_stay_by_specialty(_t(spark, tables_dir))
 
 
+def comorbidities_of_leading_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dxp.comorbidities_of_leading_diagnoses(_t(spark, tables_dir))
+
+
 def age_band_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dxp.age_band_distribution(_t(spark, tables_dir))
 

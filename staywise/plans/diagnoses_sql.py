@@ -106,3 +106,31 @@ AGE_BAND_DISTRIBUTION_SQL = f"""SELECT {AGE_BAND} AS age_band, p.sex, count(*) A
 FROM (SELECT * FROM admissions WHERE {IN_PERIOD}) a
 JOIN patients p ON p.patient_id = a.patient_id
 GROUP BY 1, 2"""
+
+COMORBIDITIES_OF_LEADING_DIAGNOSES_SQL = f"""WITH stay_codes AS (
+    SELECT DISTINCT l.admission_id, d.code
+    FROM admission_diagnoses l
+    JOIN (SELECT admission_id FROM admissions WHERE {IN_PERIOD}) a ON a.admission_id = l.admission_id
+    JOIN diagnoses d ON d.diagnosis_id = l.diagnosis_id
+    WHERE d.code IS NOT NULL
+),
+anchors AS (
+    SELECT d.code
+    {_LINKS_IN_PERIOD}
+    WHERE l.priority = 'P' AND d.code IS NOT NULL
+    GROUP BY d.code
+    ORDER BY count(*) DESC, d.code ASC
+    LIMIT 5
+),
+anchor_stays AS (
+    SELECT s.code AS anchor_code, count(*) AS anchor_stays
+    FROM stay_codes s JOIN anchors n ON n.code = s.code
+    GROUP BY 1
+)
+SELECT h.code AS anchor_code, p.code AS partner_code, count(*) AS stays,
+       any_value(c.anchor_stays) AS anchor_stays, count(*) / any_value(c.anchor_stays) AS share
+FROM stay_codes h
+JOIN anchors n ON n.code = h.code
+JOIN stay_codes p ON p.admission_id = h.admission_id AND p.code <> h.code
+JOIN anchor_stays c ON c.anchor_code = h.code
+GROUP BY 1, 2"""

@@ -219,3 +219,40 @@ def test_pseudonyms_are_keyed_and_distinct(t):
     assert all(a[k] != c[k] for k in a)
     with pytest.raises(ValueError):
         patients.patient_pseudonyms(t, "")
+
+
+def test_comorbidities_of_leading_diagnoses(t):
+    rows = sorted(tuple(r) for r in dxp.comorbidities_of_leading_diagnoses(t).collect())
+    assert rows == [
+        ("I50", "E11", 1, 4, 0.25), ("I50", "I10", 1, 4, 0.25), ("I50", "J18", 1, 4, 0.25),
+        ("J18", "E11", 1, 2, 0.5), ("J18", "I10", 1, 2, 0.5), ("J18", "I50", 1, 2, 0.5),
+    ]
+    assert {r.anchor_code for r in dxp.comorbidities_of_leading_diagnoses(t, k=1).collect()} == {"I50"}
+    assert dxp.comorbidities_of_leading_diagnoses(t, min_stays=2).count() == 0
+    with pytest.raises(ValueError):
+        dxp.comorbidities_of_leading_diagnoses(t, k=0)
+    with pytest.raises(ValueError):
+        dxp.comorbidities_of_leading_diagnoses(t, codes=[f"Z{i:02d}" for i in range(dxp.MAX_ANCHORS + 1)])
+
+
+def test_comorbidities_count_stays_once_and_keep_case(t, spark):
+    # Repeated link, a NULL diagnosis id, a code stored in lower case and a code
+    # held under two dictionary ids; the dictionary entries are made up.
+    links = t.admission_diagnoses.unionByName(
+        spark.createDataFrame(
+            [(1, 4, "P"), (3, 6, "S"), (2, 7, "S"), (3, None, "S")],
+            "admission_id bigint, diagnosis_id bigint, priority string",
+        )
+    )
+    dictionary = t.diagnoses.unionByName(
+        spark.createDataFrame([(6, "i10", "Lower case"), (7, "I50", "Second entry")],
+                              "diagnosis_id bigint, code string, description string")
+    )
+    tt = t.replace(admission_diagnoses=links, diagnoses=dictionary)
+    rows = sorted(tuple(r) for r in dxp.comorbidities_of_leading_diagnoses(tt, codes=["I10", "i10", None]).collect())
+    assert rows == [
+        ("I10", "E11", 1, 2, 0.5), ("I10", "I50", 1, 2, 0.5), ("I10", "J18", 1, 2, 0.5), ("I10", "i10", 1, 2, 0.5),
+        ("i10", "I10", 1, 1, 1.0),
+    ]
+    leading = sorted(tuple(r) for r in dxp.comorbidities_of_leading_diagnoses(tt).collect())
+    assert leading == sorted(tuple(r) for r in dxp.comorbidities_of_leading_diagnoses(t).collect())

@@ -56,6 +56,11 @@ CASES = {
     "top_diagnoses_monthly": (jobs.top_diagnoses_monthly, pds.TOP_DIAGNOSES_MONTHLY_SQL, True),
     "top_diagnoses_by_specialty": (jobs.top_diagnoses_by_specialty, pds.TOP_DIAGNOSES_BY_SPECIALTY_SQL, False),
     "top_diagnoses_by_age_band": (jobs.top_diagnoses_by_age_band, pds.TOP_DIAGNOSES_BY_AGE_BAND_SQL, False),
+    "comorbidities_of_leading_diagnoses": (
+        jobs.comorbidities_of_leading_diagnoses,
+        pds.COMORBIDITIES_OF_LEADING_DIAGNOSES_SQL,
+        False,
+    ),
     "specialty_code_match": (jobs.specialty_code_match, pds.SPECIALTY_CODE_MATCH_SQL, False),
     "secondary_count_distribution": (jobs.secondary_count_distribution, pds.SECONDARY_COUNT_DISTRIBUTION_SQL, False),
     "monthly_admissions_by_specialty": (
