@@ -67,5 +67,15 @@ def timestamp_or_now(as_of) -> Column:
 
 
 def month_text(ts: Column | str) -> Column:
-    """Calendar month of a timestamp as ``YYYY-MM``."""
+    """Calendar month of a timestamp or date as ``YYYY-MM``."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of the calendar month of a timestamp, as a date.
+
+    A cheaper grouping key than the month text (a 4-byte date instead of a
+    formatted string per row); reports group by it and format the few
+    aggregated rows with :func:`month_text`.
+    """
+    return F.trunc(_col(ts), "month")

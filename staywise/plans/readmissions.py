@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.masking import age_band, mask_name, mask_tax_id, pseudonym
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
-from ..functions.time import month_text
+from ..functions.time import month_start, month_text
 from ..operators.diagnoses import PRINCIPAL, known_links, principal_code_agg, secondary_codes_agg
 from ..operators.episodes import PAIR_COLUMNS, _is_early, readmission_pairs, stay_sequence
 from ..operators.privacy import NotAuthorized, audience_view
@@ -219,10 +219,10 @@ def readmissions_monthly(
 ) -> DataFrame:
     """Per entry month: stays in the period, index stays of early readmissions, and their share."""
     seq = stay_sequence(t.admissions, period, split)
-    monthly = seq.groupBy(month_text("admitted_at").alias("month")).agg(
+    monthly = seq.groupBy(month_start("admitted_at").alias("m")).agg(
         F.count(F.lit(1)).alias("stays"), F.count_if(_is_early(gap)).alias("readmissions")
     )
-    return monthly.select("month", "stays", "readmissions", rate("readmissions", "stays"))
+    return monthly.select(month_text("m").alias("month"), "stays", "readmissions", rate("readmissions", "stays"))
 
 
 def readmissions_by_age_band_sex(
