@@ -15,6 +15,8 @@ _BYTES = np.arange(256, dtype=np.uint8)
 
 #: Space, tab and line breaks.
 WHITESPACE = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
+#: All of ASCII but letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Maps A-Z to a-z and keeps every other byte.
 LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, _BYTES).astype(np.uint8)
 
@@ -52,6 +54,8 @@ class Words:
 
     ``starts`` and ``ends`` are byte offsets, ``hashes`` the 64-bit hash of each word,
     and the words of document ``d`` are those from ``bounds[d]`` up to ``bounds[d + 1]``.
+    ``letters`` holds the folded bytes of all words without gaps; those of a word begin
+    at its entry in ``begins``.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITESPACE, fold: np.ndarray = LOWER):
@@ -65,14 +69,14 @@ class Words:
         self.ends = np.flatnonzero(closes) + 1
         self.bounds = np.searchsorted(self.starts, offsets)
         lengths = self.ends - self.starts
+        self.letters = fold[data[inside[1:-1]]]
+        self.begins = np.cumsum(lengths) - lengths
         if not len(lengths):
             self.hashes = np.empty(0, np.uint64)
             return
-        letters = np.flatnonzero(inside[1:-1])
-        begins = np.cumsum(lengths) - lengths
-        places = np.arange(len(letters)) - np.repeat(begins, lengths)
+        places = np.arange(len(self.letters)) - np.repeat(self.begins, lengths)
         powers = np.cumprod(np.full(lengths.max(), _STEP))
-        self.hashes = mix(np.add.reduceat(_BYTE_VALUES[fold[data[letters]]] * powers[places], begins))
+        self.hashes = mix(np.add.reduceat(_BYTE_VALUES[self.letters] * powers[places], self.begins))
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of each document's runs of ``size`` words, and the bounds of each document in them.
@@ -90,3 +94,14 @@ class Words:
         whole = (at + size <= ends) | (at == np.repeat(self.bounds[:-1], counts))
         made = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
         return mix(total[whole]), np.concatenate(([0], np.cumsum(made)))
+
+
+def trigrams(data: np.ndarray) -> np.ndarray:
+    """Each byte with the two that follow it as one number; zeros follow the last."""
+    wide = np.concatenate((data, np.zeros(2, np.uint8))).astype(np.uint32)
+    return wide[:-2] | wide[1:-1] << 8 | wide[2:] << 16
+
+
+def buckets(codes: np.ndarray, bits: int, kind: int = 0) -> np.ndarray:
+    """Hash 32-bit numbers to ``2 ** bits`` buckets, differently for each ``kind``."""
+    return (codes + np.uint32(kind * 0x1000193)) * np.uint32(0x9E3779B1) >> np.uint32(32 - bits)
