@@ -13,8 +13,10 @@ from .decontamination import benchmark_hits
 from .languages import document_language, train_language_model
 from .mixing import mix_sources, square_root_weights
 from .near_duplicates import Similarity, near_duplicate_groups
+from .near_vectors import near_vector_groups
 from .quality import quality_score, train_quality_model
 from .repeated_lines import drop_repeated_lines
+from .repeated_passages import repeated_passages
 from .toxicity import toxicity, train_toxicity_model
 from .url_filters import UrlRule, judge_urls
 
@@ -92,3 +94,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that an earlier line already says."""
     return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of all documents that repeat an earlier one."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vector_groups(_table(spark, folder, "embeddings"))

@@ -12,7 +12,7 @@ documents agree in whole parts, and equal parts are joined. Exact similarity fol
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -56,7 +56,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = texts.mapInArrow(partial(_fingerprints, words=similarity.words), "doc_id long, n_shingles long, print long")
     classes = sets.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
 
-    links = _links(texts, classes, similarity)
+    keys = texts.select("text").mapInArrow(partial(_part_keys, similarity=similarity), "print long, keys array<long>")
+    of_first = lambda prints: texts.join(classes.join(prints, "print", "left_semi").withColumnRenamed("first_id", "doc_id"), "doc_id")
+    links = linked_in_buckets(keys.select(F.explode("keys").alias("key"), "print"), of_first, similarity)
     groups = classes.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left")
     groups = groups.select("print", "first_id", F.coalesce("component", "print").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -76,17 +78,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
-def _links(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of fingerprints whose sets reach the threshold; enough of them to connect every group."""
-    keys = texts.select("text").mapInArrow(partial(_part_keys, similarity=similarity), "print long, keys array<long>")
-    keys = keys.select(F.explode("keys").alias("key"), "print")
+def linked_in_buckets(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """Pairs of texts that have a key in common and reach the threshold; enough of them to connect every group.
+
+    ``keys`` has a row ``key, print`` for each key of a text, which ``print`` stands for.
+    ``texts_of`` gets a table of such prints and returns their ``print`` and ``text``.
+    """
     hub = "min(print) over (partition by key)"
     shared = keys.selectExpr("key", "print", f"{hub} as hub", "max(print) over (partition by key) as last")
     shared = shared.filter("hub != last").select("key", "print", "hub").distinct().checkpoint()
-
-    members = classes.join(shared.select("print").distinct(), "print", "left_semi")
-    members = texts.join(members.withColumnRenamed("first_id", "doc_id"), "doc_id").select("print", "text")
-    members = members.dropDuplicates(["print"]).checkpoint()
+    members = texts_of(shared.select("print").distinct()).select("print", "text").dropDuplicates(["print"]).checkpoint()
 
     with_hub = _compared(shared.filter("print != hub").select("print", "hub").distinct(), members, similarity)
     with_hub = with_hub.checkpoint()
