@@ -6,7 +6,8 @@ sketch: its shingles are dealt to parts by their hash, and each part holds the X
 its shingles' hashes. One differing shingle changes one part at most, so the number of
 differing parts never exceeds the size of the symmetric difference. The threshold bounds
 that difference for documents of a size band; with more parts than the bound, two linked
-documents agree in whole parts, and equal parts are joined. Exact similarity follows.
+documents agree in whole parts, and equal parts are joined. Parity sketches of single bits
+then rule out pairs that differ too much, and exact similarity decides on the others.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -57,7 +58,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     classes = sets.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
 
     keys = texts.select("text").mapInArrow(partial(_part_keys, similarity=similarity), "print long, keys array<long>")
-    of_first = lambda prints: texts.join(classes.join(prints, "print", "left_semi").withColumnRenamed("first_id", "doc_id"), "doc_id")
+
+    def of_first(prints: DataFrame) -> DataFrame:
+        firsts = classes.join(prints, "print", "left_semi").withColumnRenamed("first_id", "doc_id")
+        return texts.join(firsts.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "print"])
+
     links = linked_in_buckets(keys.select(F.explode("keys").alias("key"), "print"), of_first, similarity)
     groups = classes.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left")
     groups = groups.select("print", "first_id", F.coalesce("component", "print").alias("component"))
@@ -82,40 +87,54 @@ def linked_in_buckets(keys: DataFrame, texts_of: Callable[[DataFrame], DataFrame
     """Pairs of texts that have a key in common and reach the threshold; enough of them to connect every group.
 
     ``keys`` has a row ``key, print`` for each key of a text, which ``print`` stands for.
-    ``texts_of`` gets a table of such prints and returns their ``print`` and ``text``.
+    ``texts_of`` gets a table of such prints and returns the ``print`` and ``text`` of each once.
     """
-    hub = "min(print) over (partition by key)"
-    shared = keys.selectExpr("key", "print", f"{hub} as hub", "max(print) over (partition by key) as last")
-    shared = shared.filter("hub != last").select("key", "print", "hub").distinct().checkpoint()
-    members = texts_of(shared.select("print").distinct()).select("print", "text").dropDuplicates(["print"]).checkpoint()
+    met = keys.selectExpr("key", "print", "min(print) over (partition by key) != max(print) over (partition by key) as met")
+    met = met.filter("met").select("key", "print").distinct().checkpoint()
+
+    # A text that meets many others is likely to be what they are copies of.
+    sizes = met.groupBy("key").agg((F.count("*") - 1).alias("others"))
+    meetings = met.join(sizes, "key").groupBy("print").agg(F.sum("others").alias("meetings"))
+    hubs = met.join(meetings, "print").groupBy("key").agg(F.max(F.struct("meetings", "print"))["print"].alias("hub"))
+    shared = met.join(hubs, "key").checkpoint()
+    members = texts_of(met.select("print").distinct()).select("print", "text")
+    members = members.mapInArrow(partial(_sketches, words=similarity.words), "print long, text string, size long, bits array<long>").checkpoint()
 
     with_hub = _compared(shared.filter("print != hub").select("print", "hub").distinct(), members, similarity)
     with_hub = with_hub.checkpoint()
     linked = with_hub.filter("linked").select("print", "hub")
 
-    # Jaccard distance is a metric: members of a part can only be linked with each other
-    # when their distances from the part's hub differ by no more than the threshold allows.
+    # Others in a bucket may still be linked with each other. Their sketches rule out nearly all of them.
     groups = connected_components(linked).withColumnRenamed("node", "print")
     placed = (
-        shared.join(with_hub.select("print", "hub", "distance", "linked"), ["print", "hub"])
+        shared.join(with_hub.filter("not linked").select("print", "hub", F.lit(True).alias("apart")), ["print", "hub"], "left")
+        .join(members.select("print", "size", "bits"), "print")
         .join(groups, "print", "left")
-        .select("key", "print", "distance", "linked", F.coalesce("component", "print").alias("component"))
+        .select("key", "print", "size", "bits", "apart", F.coalesce("component", "print").alias("component"))
     )
-    apart, others = placed.filter("not linked").alias("a"), placed.alias("b")
-    rest = apart.join(others, F.col("a.key") == F.col("b.key")).filter(
-        (F.col("a.component") != F.col("b.component"))
-        & (F.col("b.linked") | (F.col("a.print") < F.col("b.print")))
-        & (F.abs(F.col("a.distance") - F.col("b.distance")) <= (100 - similarity.percent) / 100 + 1e-9)
+    apart, others = placed.filter("apart").alias("a"), placed.alias("b")
+    rest = apart.join(
+        others,
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (F.col("b.apart").isNull() | (F.col("a.print") < F.col("b.print")))
+        & _may_be_linked(similarity),
     )
     rest = rest.select(F.col("a.print").alias("print"), F.col("b.print").alias("hub")).distinct()
     return linked.union(_compared(rest, members, similarity).filter("linked").select("print", "hub"))
 
 
+def _may_be_linked(similarity: Similarity) -> Column:
+    """Whether the sketches of ``a`` and ``b`` differ in no more bits than linked sets can differ in shingles."""
+    differing = sum(F.bit_count(F.get("a.bits", F.lit(k)).bitwiseXOR(F.get("b.bits", F.lit(k)))) for k in range(_SKETCH_BITS // 64))
+    return differing * (100 + similarity.percent) <= (F.col("a.size") + F.col("b.size")) * (100 - similarity.percent)
+
+
 def _compared(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the exact Jaccard ``distance`` of each pair and whether it reaches the threshold."""
-    hubs = members.toDF("hub", "hub_text")
-    both = pairs.join(members, "print").join(hubs, "hub").select("print", "hub", "text", "hub_text")
-    return both.mapInArrow(partial(_distances, similarity=similarity), "print long, hub long, distance double, linked boolean")
+    """Say for each pair whether its exact Jaccard similarity reaches the threshold."""
+    hubs = members.select(F.col("print").alias("hub"), F.col("text").alias("hub_text"))
+    both = pairs.join(members.select("print", "text"), "print").join(hubs, "hub").select("print", "hub", "text", "hub_text")
+    return both.mapInArrow(partial(_comparisons, similarity=similarity), "print long, hub long, linked boolean")
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -138,6 +157,21 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
         )
 
 
+def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Add the size of each set and its parity sketch: each shingle turns over the one bit that its hash names.
+
+    So two sketches never differ in more bits than their sets do in shingles.
+    """
+    for batch in batches:
+        sizes, bits = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, _SKETCH_BITS), np.uint8)
+        for k, shingles, _ in _sets(batch["text"], words):
+            sizes[k] = len(shingles)
+            bits[k] = np.bincount(shingles % np.uint64(_SKETCH_BITS), minlength=_SKETCH_BITS) & 1
+        packed = np.packbits(bits, axis=1).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(packed) + 1) * packed.shape[1], pa.int32()), pa.array(packed.ravel()))
+        yield pa.RecordBatch.from_arrays([batch["print"], batch["text"], pa.array(sizes), lists], ["print", "text", "size", "bits"])
+
+
 def _part_keys(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Keys of the parts of each distinct set of a partition; a set that comes again there adds none."""
     seen: set[int] = set()
@@ -154,6 +188,10 @@ def _part_keys(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(prints, pa.int64()), lists], ["print", "keys"])
 
 
+_SKETCH_BITS = 1024
+#: Keys of a large set in a band. Linked sets agree in over a third of their parts, so they miss each
+#: other once in a hundred million times.
+_ENOUGH = 40
 #: Each size band ends at this multiple of its start.
 _BAND = 1.5
 
@@ -190,16 +228,16 @@ def _sketch(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         if parts - len(names) > spare:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
             names, values = np.concatenate((names, empty)), np.concatenate((values, np.zeros(len(empty), np.uint64)))
-        keys.append(mix(values + mix(names + np.uint64(low << 32))))
+        keys.append(mix(values + mix(names + np.uint64(low << 32)))[:_ENOUGH])
     return np.concatenate([np.empty(0, np.uint64), *keys])
 
 
-def _distances(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _comparisons(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sides = [{k: s for k, s, _ in _sets(batch[c], similarity.words)} for c in ("text", "hub_text")]
         common = np.array([len(np.intersect1d(sides[0][k], sides[1][k], assume_unique=True)) for k in range(batch.num_rows)])
         union = np.array([len(sides[0][k]) + len(sides[1][k]) for k in range(batch.num_rows)]) - common
         yield pa.RecordBatch.from_arrays(
-            [batch["print"], batch["hub"], pa.array(1 - common / union, pa.float64()), pa.array(100 * common >= similarity.percent * union)],
-            ["print", "hub", "distance", "linked"],
+            [batch["print"], batch["hub"], pa.array(100 * common >= similarity.percent * union)],
+            ["print", "hub", "linked"],
         )

@@ -51,7 +51,8 @@ def repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     def texts_of(prints: DataFrame) -> DataFrame:
         places = classes.join(prints, "print", "left_semi").select("print", "first.*")
-        return texts.join(places, "doc_id").select("print", F.expr("substring(text, start + 1, stop - start)").alias("text"))
+        said = F.expr("substring(text, start + 1, stop - start)").alias("text")
+        return texts.join(places.hint("shuffle_hash"), "doc_id").select("doc_id", "print", said).dropDuplicates(["doc_id", "print"])
 
     keys = paragraphs.select(F.explode("keys").alias("key"), "print")
     groups = connected_components(linked_in_buckets(keys, texts_of, similarity)).withColumnRenamed("node", "print")
