@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A link is kept as (high, low). Each pass first moves every link to the low end's
     own smallest neighbour, then ties all low ends of a node to the smallest of them,
-    until no low end is a high end too: only stars around the smallest ids are left.
+    until each high end has one low end, which is no high end itself: only stars around
+    the smallest ids are left.
     Links never grow in number, and passes grow with the logarithm of a component's
     size. Each pass ends in ``checkpoint()``, so a lost executor costs one pass at most.
     """
@@ -28,7 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _all_stars(edges: DataFrame) -> bool:
-    return edges.join(edges.select(F.col("low").alias("high")), "high", "left_semi").isEmpty()
+    low_too = edges.join(edges.select(F.col("low").alias("high")), "high", "left_semi").select("high")
+    torn = edges.groupBy("high").agg(F.min("low").alias("a"), F.max("low").alias("b")).filter("a != b").select("high")
+    return low_too.union(torn).isEmpty()
 
 
 def _smallest(edges: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ class QualityModel:
         near = _unit(_unit(_damped(counts) * self.rarity) @ self.directions) @ self.vectors.T
         best = np.argpartition(-near, min(self.neighbours, len(self.votes)) - 1, axis=1)[:, : self.neighbours]
         weights = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6) ** 8
-        return (weights * self.votes[best]).sum(1) / weights.sum(1)
+        return np.minimum((weights * self.votes[best]).sum(1) / weights.sum(1), 1)
 
 
 def train_quality_model(
