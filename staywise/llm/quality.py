@@ -36,7 +36,7 @@ class QualityModel:
         """Weighted share of label 1 among the nearest neighbours of each row of trigram counts."""
         near = _unit(_unit(_damped(counts) * self.rarity) @ self.directions) @ self.vectors.T
         best = np.argpartition(-near, min(self.neighbours, len(self.votes)) - 1, axis=1)[:, : self.neighbours]
-        weights = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6) ** 8
+        weights = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6).astype(float) ** 8
         return np.minimum((weights * self.votes[best]).sum(1) / weights.sum(1), 1)
 
 
