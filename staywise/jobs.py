@@ -6,17 +6,13 @@ default parameters: period 2024-01-01 00:00 to 2024-12-31 00:00, gap of 1 to
 15 days, age bands on today's date. Jobs that store tables write to a new
 folder under the session's ``spark.checkpoint.dir``. Jobs that show
 pseudonyms use the secret in the session setting
-``spark.staywise.pseudonymSecret``; when it is unset, a random secret is drawn
-once per session, so pseudonyms are stable within the session and cannot be
-linked across sessions.
+``spark.staywise.pseudonymSecret`` and fail when it is unset.
 
 Call the functions of :mod:`staywise.plans` directly to pass other parameters.
 """
 
 from __future__ import annotations
 
-import secrets as _secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import diagnoses as dx
@@ -31,11 +27,10 @@ EXAMPLE_CODES = ["I10", "E11"]
 
 
 def session_secret(spark: SparkSession) -> str:
-    """The pseudonym secret of the session, drawn at random on first use when none is configured."""
+    """The pseudonym secret that the session was given; there is no default."""
     secret = spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        secret = _secrets.token_hex(32)
-        spark.conf.set(SECRET_SETTING, secret)
+        raise ValueError(f"set {SECRET_SETTING} to the secret that pseudonyms are made with")
     return secret
 
 
@@ -103,9 +98,9 @@ def internal_readmission_view(spark: SparkSession, tables_dir: str) -> DataFrame
     return readmissions.internal_readmission_view(_t(spark, tables_dir), session_secret(spark))
 
 
-def authorized_readmission_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The authorised view, run by a job whose caller states authorisation explicitly."""
-    return readmissions.authorized_readmission_view(_t(spark, tables_dir), session_secret(spark), authorized=True)
+def authorized_readmission_view(spark: SparkSession, tables_dir: str, authorized: bool = False) -> DataFrame:
+    """The view with mothers' names; refused unless the caller states ``authorized=True``."""
+    return readmissions.authorized_readmission_view(_t(spark, tables_dir), session_secret(spark), authorized=authorized)
 
 
 def readmissions_by_specialty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,22 +267,6 @@ def materialize_admission_summary(spark: SparkSession, tables_dir: str) -> DataF
     return stored.materialize_admission_summary(_t(spark, tables_dir), fresh_location(spark, "admission-summary"))
 
 
-def refresh_admission_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the summary, then refresh it from the (current) inputs."""
-    t = _t(spark, tables_dir)
-    location = fresh_location(spark, "admission-summary")
-    stored.materialize_admission_summary(t, location)
-    return stored.refresh_admission_summary(t, location)
-
-
-def merge_admission_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the summary, then merge the (current) inputs into it."""
-    t = _t(spark, tables_dir)
-    location = fresh_location(spark, "admission-summary")
-    stored.materialize_admission_summary(t, location)
-    return stored.merge_admission_summary(t, location)
-
-
 def admissions_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.admissions_month_layout(_t(spark, tables_dir), fresh_location(spark, "admissions-by-month"))
 

@@ -7,26 +7,6 @@ Each ``*_SQL`` constant states what the function of the same name in
 
 from .episodes_sql import IN_PERIOD
 
-# Principal code and sorted secondary list of one stay's links (joined as l and d).
-PRINCIPAL_CODE = "max(CASE WHEN l.priority = 'P' THEN d.code END)"
-SECONDARY_CODES = "string_agg(d.code, ', ' ORDER BY d.code) FILTER (WHERE l.priority = 'S')"
-
-DIAGNOSIS_SUMMARY_SQL = f"""SELECT a.admission_id,
-       {PRINCIPAL_CODE} AS principal_code,
-       {SECONDARY_CODES} AS secondary_codes
-FROM (SELECT admission_id FROM admissions WHERE {IN_PERIOD}) a
-LEFT JOIN admission_diagnoses l ON l.admission_id = a.admission_id
-LEFT JOIN diagnoses d ON d.diagnosis_id = l.diagnosis_id
-GROUP BY a.admission_id"""
-
-ADMISSION_SUMMARY_SQL = f"""SELECT a.admission_id, a.patient_id, a.admitted_at, a.discharged_at, a.specialty_id,
-       {PRINCIPAL_CODE} AS principal_code,
-       {SECONDARY_CODES} AS secondary_codes
-FROM (SELECT * FROM admissions WHERE {IN_PERIOD}) a
-LEFT JOIN admission_diagnoses l ON l.admission_id = a.admission_id
-LEFT JOIN diagnoses d ON d.diagnosis_id = l.diagnosis_id
-GROUP BY a.admission_id, a.patient_id, a.admitted_at, a.discharged_at, a.specialty_id"""
-
 ADMISSION_SPECIALTY_SQL = """SELECT a.admission_id, s.specialty_name
 FROM admissions a
 JOIN specialties s ON s.specialty_id = a.specialty_id"""

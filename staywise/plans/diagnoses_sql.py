@@ -6,7 +6,6 @@ Each ``*_SQL`` constant states what the function of the same name in
 
 from ..operators.diagnoses_sql import PRINCIPAL_DIAGNOSES_SQL
 from ..operators.episodes_sql import IN_PERIOD
-from .patients_sql import AGE_BAND
 
 _LINKS_IN_PERIOD = f"""FROM admission_diagnoses l
 JOIN (SELECT * FROM admissions WHERE {IN_PERIOD}) a ON a.admission_id = l.admission_id
@@ -53,19 +52,6 @@ ranked AS (
 )
 SELECT specialty_name, rank, code, occurrences FROM ranked WHERE rank <= 3"""
 
-TOP_DIAGNOSES_BY_AGE_BAND_SQL = f"""WITH counts AS (
-    SELECT {AGE_BAND} AS age_band, d.code, count(*) AS occurrences
-    {_LINKS_IN_PERIOD}
-    JOIN patients p ON p.patient_id = a.patient_id
-    WHERE l.priority = 'P' AND d.code IS NOT NULL
-    GROUP BY 1, 2
-),
-ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY age_band ORDER BY occurrences DESC, code) AS rank
-    FROM counts
-)
-SELECT age_band, rank, code, occurrences FROM ranked WHERE rank <= 5"""
-
 SPECIALTY_CODE_MATCH_SQL = f"""WITH pd AS (
     SELECT a.specialty_id, d.code
     {_LINKS_IN_PERIOD}
@@ -101,12 +87,6 @@ SELECT specialty_name, count(*) AS stays, avg(hours) AS mean_hours, median(hours
 FROM lengths
 GROUP BY specialty_name"""
 
-AGE_BAND_DISTRIBUTION_SQL = f"""SELECT {AGE_BAND} AS age_band, p.sex, count(*) AS stays,
-       count(DISTINCT a.patient_id) AS patients
-FROM (SELECT * FROM admissions WHERE {IN_PERIOD}) a
-JOIN patients p ON p.patient_id = a.patient_id
-GROUP BY 1, 2"""
-
 COMORBIDITIES_OF_LEADING_DIAGNOSES_SQL = f"""WITH stay_codes AS (
     SELECT DISTINCT l.admission_id, d.code
     FROM admission_diagnoses l

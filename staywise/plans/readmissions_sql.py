@@ -1,19 +1,10 @@
 """Reference SQL (DuckDB dialect) for the readmission reports, with default parameters.
 
 Each ``*_SQL`` constant states what the function of the same name in
-:mod:`staywise.plans.readmissions` returns. Age bands use the current date.
+:mod:`staywise.plans.readmissions` returns.
 """
 
-from ..operators.diagnoses_sql import PRINCIPAL_CODE, SECONDARY_CODES
 from ..operators.episodes_sql import EARLY_PAIRS_CTE, IS_EARLY, STAY_SEQUENCE_CTE
-from .patients_sql import AGE_BAND, MASKED_NAME, MASKED_TAX_ID
-
-# Principal code and secondary list of every stay with at least one known link.
-_SUMMARY_CTE = f"""summary AS (
-    SELECT l.admission_id, {PRINCIPAL_CODE} AS principal_code, {SECONDARY_CODES} AS secondary_codes
-    FROM admission_diagnoses l JOIN diagnoses d ON d.diagnosis_id = l.diagnosis_id
-    GROUP BY l.admission_id
-)"""
 
 _PRINCIPAL_CTE = """principal AS (
     SELECT l.admission_id, max(d.code) AS code
@@ -22,51 +13,12 @@ _PRINCIPAL_CTE = """principal AS (
     GROUP BY l.admission_id
 )"""
 
-_DETAIL_FROM = """FROM early_pairs r
-JOIN patients p ON p.patient_id = r.patient_id
-LEFT JOIN summary s1 ON s1.admission_id = r.admission_id
-LEFT JOIN summary s2 ON s2.admission_id = r.next_admission_id
-LEFT JOIN specialties sp1 ON sp1.specialty_id = r.specialty_id
-LEFT JOIN specialties sp2 ON sp2.specialty_id = r.next_specialty_id"""
-
-READMISSION_DETAIL_SQL = f"""WITH {EARLY_PAIRS_CTE}, {_SUMMARY_CTE}
-SELECT {MASKED_NAME} AS masked_name, {MASKED_TAX_ID} AS masked_tax_id, {AGE_BAND} AS age_band, p.sex,
-       r.admission_id, r.next_admission_id, r.admitted_at, r.discharged_at,
-       r.next_admitted_at, r.next_discharged_at, r.gap_days,
-       s1.principal_code, s1.secondary_codes,
-       s2.principal_code AS next_principal_code, s2.secondary_codes AS next_secondary_codes,
-       sp1.specialty_name, sp2.specialty_name AS next_specialty_name
-{_DETAIL_FROM}
-ORDER BY r.admission_id"""
-
-PUBLIC_READMISSION_VIEW_SQL = f"""WITH {EARLY_PAIRS_CTE}, {_SUMMARY_CTE}
-SELECT {MASKED_NAME} AS masked_name, {MASKED_TAX_ID} AS masked_tax_id, p.sex, {AGE_BAND} AS age_band,
-       s1.principal_code, s2.principal_code AS next_principal_code,
-       sp1.specialty_name, sp2.specialty_name AS next_specialty_name
-{_DETAIL_FROM}"""
-
 READMISSIONS_BY_SPECIALTY_SQL = f"""WITH {EARLY_PAIRS_CTE}
 SELECT s.specialty_name, count(*) AS readmissions
 FROM early_pairs r JOIN specialties s ON s.specialty_id = r.specialty_id
 GROUP BY s.specialty_name
 ORDER BY readmissions DESC, s.specialty_name ASC NULLS LAST"""
 
-READMISSION_DIAGNOSES_SQL = f"""WITH {EARLY_PAIRS_CTE}
-SELECT d.code, d.description, count(*) AS occurrences
-FROM early_pairs r
-JOIN admission_diagnoses l ON l.admission_id = r.admission_id
-JOIN diagnoses d ON d.diagnosis_id = l.diagnosis_id
-WHERE l.priority = 'P'
-GROUP BY d.code, d.description
-ORDER BY occurrences DESC, d.code ASC NULLS LAST, d.description ASC NULLS LAST"""
-
-MULTIPLE_PRINCIPAL_DIAGNOSES_SQL = f"""WITH {EARLY_PAIRS_CTE}
-SELECT l.admission_id, count(l.diagnosis_id) AS principal_count
-FROM admission_diagnoses l JOIN early_pairs r ON r.admission_id = l.admission_id
-WHERE l.priority = 'P'
-GROUP BY l.admission_id
-HAVING count(l.diagnosis_id) > 1"""
-
 READMISSIONS_MONTHLY_SQL = f"""WITH {STAY_SEQUENCE_CTE}
 SELECT strftime(admitted_at, '%Y-%m') AS month, count(*) AS stays,
        count(*) FILTER (WHERE {IS_EARLY}) AS readmissions,
@@ -74,18 +26,6 @@ SELECT strftime(admitted_at, '%Y-%m') AS month, count(*) AS stays,
 FROM stay_sequence
 GROUP BY 1"""
 
-READMISSIONS_BY_AGE_BAND_SEX_SQL = f"""WITH {EARLY_PAIRS_CTE}
-SELECT {AGE_BAND} AS age_band, p.sex, count(*) AS readmissions
-FROM early_pairs r JOIN patients p ON p.patient_id = r.patient_id
-GROUP BY 1, 2"""
-
-READMISSION_RATE_BY_AGE_BAND_SEX_SQL = f"""WITH {STAY_SEQUENCE_CTE}
-SELECT {AGE_BAND} AS age_band, p.sex, count(*) AS stays,
-       count(*) FILTER (WHERE {IS_EARLY}) AS readmissions,
-       (count(*) FILTER (WHERE {IS_EARLY}))::DOUBLE / count(*) AS rate
-FROM stay_sequence JOIN patients p ON p.patient_id = stay_sequence.patient_id
-GROUP BY 1, 2"""
-
 SPECIALTY_TRANSITIONS_SQL = f"""WITH {EARLY_PAIRS_CTE}
 SELECT sp1.specialty_name, sp2.specialty_name AS next_specialty_name, count(*) AS readmissions
 FROM early_pairs r

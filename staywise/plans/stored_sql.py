@@ -5,16 +5,8 @@ built from, the month layout reads back the stays of the period, and the
 export reads back the detail rows.
 """
 
-from ..operators.diagnoses_sql import ADMISSION_SUMMARY_SQL
 from ..operators.episodes_sql import IN_PERIOD
-from .readmissions_sql import READMISSION_DETAIL_SQL
-
-STORED_ADMISSION_SUMMARY_SQL = ADMISSION_SUMMARY_SQL
 
 ADMISSIONS_MONTH_LAYOUT_SQL = f"""SELECT admission_id, patient_id, admitted_at, discharged_at, specialty_id, recorded_at
 FROM admissions
 WHERE {IN_PERIOD}"""
-
-READMISSION_DETAIL_EXPORT_SQL = READMISSION_DETAIL_SQL
-
-READMISSION_DETAIL_BY_PERIOD_SQL = READMISSION_DETAIL_SQL

@@ -11,7 +11,6 @@ from staywise import jobs
 from staywise.operators import diagnoses_sql as ods
 from staywise.operators import episodes_sql as es
 from staywise.plans import diagnoses_sql as pds
-from staywise.plans import patients_sql as ps
 from staywise.plans import quality_sql as qs
 from staywise.plans import readmissions_sql as rs
 from staywise.plans import stored_sql as ss
@@ -24,28 +23,16 @@ CASES = {
     "readmission_gap_histogram": (jobs.readmission_gap_histogram, es.READMISSION_GAP_HISTOGRAM_SQL, False),
     "overlapping_admissions": (jobs.overlapping_admissions, es.OVERLAPPING_ADMISSIONS_SQL, False),
     "readmission_chains": (jobs.readmission_chains, es.READMISSION_CHAINS_SQL, False),
-    "diagnosis_summary": (jobs.diagnosis_summary, ods.DIAGNOSIS_SUMMARY_SQL, False),
-    "admission_summary": (jobs.admission_summary, ods.ADMISSION_SUMMARY_SQL, False),
     "admission_specialty": (jobs.admission_specialty, ods.ADMISSION_SPECIALTY_SQL, False),
     "principal_diagnoses": (jobs.principal_diagnoses, ods.PRINCIPAL_DIAGNOSES_SQL, False),
     "admission_code_arrays": (jobs.admission_code_arrays, ods.ADMISSION_CODE_ARRAYS_SQL, False),
     "codes_in_list": (jobs.codes_in_list, ods.CODES_IN_LIST_SQL, False),
-    "readmission_detail": (jobs.readmission_detail, rs.READMISSION_DETAIL_SQL, True),
-    "public_readmission_view": (jobs.public_readmission_view, rs.PUBLIC_READMISSION_VIEW_SQL, False),
     "readmissions_by_specialty": (jobs.readmissions_by_specialty, rs.READMISSIONS_BY_SPECIALTY_SQL, True),
-    "readmission_diagnoses": (jobs.readmission_diagnoses, rs.READMISSION_DIAGNOSES_SQL, True),
-    "multiple_principal_diagnoses": (jobs.multiple_principal_diagnoses, rs.MULTIPLE_PRINCIPAL_DIAGNOSES_SQL, False),
     "readmissions_monthly": (jobs.readmissions_monthly, rs.READMISSIONS_MONTHLY_SQL, False),
-    "readmissions_by_age_band_sex": (jobs.readmissions_by_age_band_sex, rs.READMISSIONS_BY_AGE_BAND_SEX_SQL, False),
     "specialty_transitions": (jobs.specialty_transitions, rs.SPECIALTY_TRANSITIONS_SQL, False),
     "repeat_readmitters": (jobs.repeat_readmitters, rs.REPEAT_READMITTERS_SQL, False),
     "same_principal_readmissions": (jobs.same_principal_readmissions, rs.SAME_PRINCIPAL_READMISSIONS_SQL, False),
     "principal_code_transitions": (jobs.principal_code_transitions, rs.PRINCIPAL_CODE_TRANSITIONS_SQL, False),
-    "readmission_rate_by_age_band_sex": (
-        jobs.readmission_rate_by_age_band_sex,
-        rs.READMISSION_RATE_BY_AGE_BAND_SEX_SQL,
-        False,
-    ),
     "readmission_rate_by_diagnosis": (jobs.readmission_rate_by_diagnosis, rs.READMISSION_RATE_BY_DIAGNOSIS_SQL, False),
     "readmission_rate_by_specialty": (jobs.readmission_rate_by_specialty, rs.READMISSION_RATE_BY_SPECIALTY_SQL, False),
     "patient_stay_counts": (jobs.patient_stay_counts, rs.PATIENT_STAY_COUNTS_SQL, False),
@@ -55,7 +42,6 @@ CASES = {
     "diagnosis_monthly_counts": (jobs.diagnosis_monthly_counts, pds.DIAGNOSIS_MONTHLY_COUNTS_SQL, False),
     "top_diagnoses_monthly": (jobs.top_diagnoses_monthly, pds.TOP_DIAGNOSES_MONTHLY_SQL, True),
     "top_diagnoses_by_specialty": (jobs.top_diagnoses_by_specialty, pds.TOP_DIAGNOSES_BY_SPECIALTY_SQL, False),
-    "top_diagnoses_by_age_band": (jobs.top_diagnoses_by_age_band, pds.TOP_DIAGNOSES_BY_AGE_BAND_SQL, False),
     "comorbidities_of_leading_diagnoses": (
         jobs.comorbidities_of_leading_diagnoses,
         pds.COMORBIDITIES_OF_LEADING_DIAGNOSES_SQL,
@@ -69,7 +55,6 @@ CASES = {
         False,
     ),
     "length_of_stay_by_specialty": (jobs.length_of_stay_by_specialty, pds.LENGTH_OF_STAY_BY_SPECIALTY_SQL, False),
-    "age_band_distribution": (jobs.age_band_distribution, pds.AGE_BAND_DISTRIBUTION_SQL, False),
     "diagnosis_code_conflicts": (jobs.diagnosis_code_conflicts, qs.DIAGNOSIS_CODE_CONFLICTS_SQL, False),
     "admissions_without_principal": (jobs.admissions_without_principal, qs.ADMISSIONS_WITHOUT_PRINCIPAL_SQL, False),
     "shared_tax_ids": (jobs.shared_tax_ids, qs.SHARED_TAX_IDS_SQL, False),
@@ -78,15 +63,7 @@ CASES = {
     "discharge_before_admission": (jobs.discharge_before_admission, qs.DISCHARGE_BEFORE_ADMISSION_SQL, False),
     "unknown_specialty_admissions": (jobs.unknown_specialty_admissions, qs.UNKNOWN_SPECIALTY_ADMISSIONS_SQL, False),
     "input_validation_report": (jobs.input_validation_report, qs.INPUT_VALIDATION_REPORT_SQL, False),
-    "masked_names": (jobs.masked_names, ps.MASKED_NAMES_SQL, False),
-    "masked_tax_ids": (jobs.masked_tax_ids, ps.MASKED_TAX_IDS_SQL, False),
-    "patient_age_bands": (jobs.patient_age_bands, ps.PATIENT_AGE_BANDS_SQL, False),
-    "materialize_admission_summary": (jobs.materialize_admission_summary, ss.STORED_ADMISSION_SUMMARY_SQL, False),
-    "refresh_admission_summary": (jobs.refresh_admission_summary, ss.STORED_ADMISSION_SUMMARY_SQL, False),
-    "merge_admission_summary": (jobs.merge_admission_summary, ss.STORED_ADMISSION_SUMMARY_SQL, False),
     "admissions_month_layout": (jobs.admissions_month_layout, ss.ADMISSIONS_MONTH_LAYOUT_SQL, False),
-    "readmission_detail_by_period": (jobs.readmission_detail_by_period, ss.READMISSION_DETAIL_BY_PERIOD_SQL, True),
-    "readmission_detail_export": (jobs.readmission_detail_export, ss.READMISSION_DETAIL_EXPORT_SQL, False),
 }
 
 SAMPLES = ["sf0.01", "odd"]
