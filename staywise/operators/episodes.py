@@ -15,7 +15,7 @@ Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
@@ -54,8 +54,9 @@ def _sequenced_stays(admissions: DataFrame, period: Period | None) -> DataFrame:
     return stays_in_period(admissions, period).filter(F.col("patient_id").isNotNull()).select(*STAY_COLUMNS)
 
 
-def _days(period: Period | None) -> int:
-    return _UNBOUNDED_DAYS if period is None else period.days()
+def _entry_hour() -> Column:
+    """Hours from 1970 to the stay's entry, in local time."""
+    return F.unix_date(F.to_date("admitted_at")) * 24 + F.hour("admitted_at")
 
 
 def stay_sequence(
@@ -70,18 +71,18 @@ def stay_sequence(
     ``next_discharged_at``, ``next_specialty_id``; the ``next_`` values are NULL
     for a patient's last stay. The specialty of the next stay is carried along
     so that reports on both stays need no second read of admissions.
-    Patients with very many stays are split by entry day (see
+    Patients with very many stays are split by entry hour (see
     :mod:`staywise.operators.sequence`); ``hot`` lists them when already known.
     """
     stays = _sequenced_stays(admissions, period)
     carry = ["admission_id", "admitted_at", "discharged_at", "specialty_id"]
     return lead_within_key(
-        stays, "patient_id", ORDER, carry, F.to_date("admitted_at"), _days(period), split, hot=hot
+        stays, "patient_id", ORDER, carry, _entry_hour(), split, hot=hot
     )
 
 
 def heavy_patients(admissions: DataFrame, period: Period | None = DEFAULT_PERIOD, split: KeySplit = DEFAULT_SPLIT):
-    """Patients with so many stays in the period that their sequence is split by entry day."""
+    """Patients with so many stays in the period that their sequence is split by entry hour."""
     return hot_keys(stays_in_period(admissions, period), "patient_id", split)
 
 
@@ -206,7 +207,7 @@ def readmission_chains(
         "_break", F.when(~F.col("_early"), F.col("admission_id"))
     )
     marked = last_before_within_key(
-        flagged, "patient_id", ORDER, "_break", "_run", F.to_date("admitted_at"), _days(period), split, hot=hot
+        flagged, "patient_id", ORDER, "_break", "_run", _entry_hour(), split, hot=hot
     )
     runs = (
         marked.filter(F.col("_early"))

@@ -5,18 +5,16 @@ form is one window partitioned by patient, which sends every stay of a
 patient to one task: fine for ordinary patients, fatal for a placeholder
 patient id that holds a large share of all rows.
 
-Here the heaviest keys are found from a sample and split into parts by a
-monotone bucket of the ordering (for stays: the entry day). Windows then run
-per (key, part). Rows at a part boundary are completed from a per-part table
-that holds one row per part of a split key only, so its size is bounded by
-``max_keys * parts`` and independent of the data volume; it is broadcast only
-when that bound is below ``broadcast_rows``. Ordinary keys keep a NULL part
-and are processed exactly as by the plain window.
+Here keys that hold more than a fixed share of a sample are split into parts by a
+monotone bucket of the ordering (for stays: the entry hour). No more keys can hold
+that share than fit into the whole, so their number has a bound without a cap.
+Windows then run per (key, part). Rows at a part boundary are completed from a table
+with one row per part of a split key. Ordinary keys keep a NULL part and are
+processed exactly as by the plain window.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,74 +25,53 @@ PART = "_part"
 
 @dataclass(frozen=True)
 class KeySplit:
-    """When and how far to split heavy keys.
-
-    ``min_rows``: a key estimated to hold at least this many rows is split.
-    ``max_keys``: at most this many of the heaviest keys are split; any further
-    heavy key is still processed exactly, only not in parallel.
-    ``sample_fraction``: share of rows sampled to estimate per-key counts
-    (1.0 counts exactly).
-    ``broadcast_rows``: largest bound on the per-part table that is broadcast;
-    beyond it the boundary table is joined by shuffle.
+    """Which keys are heavy enough to be split.
+
+    ``share``: a key is split when it holds more than this share of the sampled
+    rows, so at most ``1 / share`` keys are.
+    ``min_rows``: keys estimated to hold fewer rows are one task's work in any case.
+    ``sample_fraction``: share of rows sampled (1.0 counts exactly).
     """
 
+    share: float = 0.001
     min_rows: int = 100_000
-    max_keys: int = 256
     sample_fraction: float = 0.01
     seed: int = 7
-    broadcast_rows: int = 2_000_000
 
 
 DEFAULT_SPLIT = KeySplit()
 
 
 def hot_keys(df: DataFrame, key: str, split: KeySplit = DEFAULT_SPLIT) -> list:
-    """The heaviest keys of ``df``: at most ``split.max_keys`` values, heaviest first.
+    """The keys of ``df`` to split: fewer than ``1 / split.share``, whatever the data volume.
 
-    Counts are pre-aggregated map-side on a sample, and only keys over the
-    threshold come back to the driver, so the result is bounded by
-    ``max_keys`` whatever the data volume. An empty list (the usual case)
-    lets callers run the plain per-key window with nothing added.
+    Counts are pre-aggregated on a sample. An empty list (the usual case) lets callers
+    run the plain per-key window with nothing added.
     """
-    if split.max_keys <= 0:
-        return []
-    keys = df.select(key).filter(F.col(key).isNotNull())
-    threshold = split.min_rows
+    keys = df.select(key)
     if split.sample_fraction < 1.0:
         keys = keys.sample(fraction=split.sample_fraction, seed=split.seed)
-        threshold = max(1, math.ceil(split.min_rows * split.sample_fraction))
-    heavy = (
-        keys.groupBy(key)
-        .count()
-        .filter(F.col("count") >= threshold)
-        .orderBy(F.desc("count"), F.asc(key))
-        .limit(split.max_keys)
-    )
+    sampled = keys.agg(F.count("*")).scalar()
+    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).count()
+    heavy = counts.filter((F.col("count") >= split.min_rows * split.sample_fraction) & (F.col("count") > sampled * split.share))
     return [row[key] for row in heavy.collect()]
 
 
 def tag_parts(df: DataFrame, key: str, bucket: Column, hot: list) -> DataFrame:
     """Add ``_part``: ``bucket`` for rows of the ``hot`` keys, NULL otherwise.
 
-    ``bucket`` must be non-decreasing in the sequence order (e.g. the day of
+    ``bucket`` must be non-decreasing in the sequence order (e.g. the hour of
     the ordering timestamp), so that parts follow each other in that order.
     """
     return df.withColumn(PART, F.when(F.col(key).isin(hot), bucket))
 
 
-def _boundary_join(rows: DataFrame, parts: DataFrame, key: str, parts_bound: int, split: KeySplit) -> DataFrame:
-    bound = split.max_keys * max(parts_bound, 1)
-    side = F.broadcast(parts) if bound <= split.broadcast_rows else parts
-    return rows.join(side, [key, PART], "left")
-
-
 def lead_within_key(
     df: DataFrame,
     key: str,
     order: list[str],
     carry: list[str],
     bucket: Column,
-    parts_bound: int,
     split: KeySplit = DEFAULT_SPLIT,
     prefix: str = "next_",
     hot: list | None = None,
@@ -103,8 +80,7 @@ def lead_within_key(
 
     ``carry[0]`` must be non-null on every row (a unique id), since a NULL
     there marks the last row of a part. ``bucket`` splits heavy keys into
-    parts and ``parts_bound`` bounds the number of parts of one key (e.g. the
-    days in the period). ``hot`` is the list of heavy keys when the caller
+    parts. ``hot`` is the list of heavy keys when the caller
     has found it already (see :func:`hot_keys`).
     """
     hot = hot_keys(df, key, split) if hot is None else hot
@@ -136,7 +112,7 @@ def lead_within_key(
     w_parts = Window.partitionBy(key).orderBy(PART)
     following = firsts.select(key, PART, F.lead("_first").over(w_parts).alias("_following"))
 
-    joined = _boundary_join(led, following, key, parts_bound, split)
+    joined = led.join(following, [key, PART], "left")
     at_end = F.col(prefix + carry[0]).isNull()
     fixed = [
         F.when(at_end, F.col("_following")["v_" + c]).otherwise(F.col(prefix + c)).alias(prefix + c)
@@ -152,7 +128,6 @@ def last_before_within_key(
     value: str,
     out: str,
     bucket: Column,
-    parts_bound: int,
     split: KeySplit = DEFAULT_SPLIT,
     hot: list | None = None,
 ) -> DataFrame:
@@ -174,5 +149,5 @@ def last_before_within_key(
     w_parts = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = last_in_part.select(key, PART, F.last("_last", ignorenulls=True).over(w_parts).alias("_carry"))
 
-    joined = _boundary_join(within, carried, key, parts_bound, split)
+    joined = within.join(carried, [key, PART], "left")
     return joined.select(*df.columns, F.coalesce(F.col(out), F.col("_carry")).alias(out))

@@ -1,4 +1,4 @@
-"""Splitting heavy patients by entry day must not change any result.
+"""Splitting heavy patients by entry hour must not change any result.
 
 The split path only runs for patients with very many stays, which the sample
 tables do not have at default settings; these tests force it (every patient
@@ -17,8 +17,8 @@ from staywise.functions.periods import Period
 from staywise.operators import episodes
 from staywise.operators.sequence import KeySplit, hot_keys
 
-FORCED = KeySplit(min_rows=2, sample_fraction=1.0, max_keys=100_000)
-NONE = KeySplit(max_keys=0)
+FORCED = KeySplit(share=0, min_rows=2, sample_fraction=1.0)
+NONE = KeySplit(share=1)
 
 
 def _rows(df):
@@ -32,12 +32,10 @@ def test_split_matches_plain_window(spark, data_root):
         assert _rows(fn(t.admissions, split=FORCED)) == _rows(fn(t.admissions, split=NONE))
 
 
-def test_split_boundary_table_by_shuffle_matches(spark, data_root):
-    t = Tables.load(spark, f"{data_root}/sf0.001")
-    no_broadcast = KeySplit(min_rows=2, sample_fraction=1.0, max_keys=100_000, broadcast_rows=0)
-    assert _rows(episodes.early_readmissions(t.admissions, split=no_broadcast)) == _rows(
-        episodes.early_readmissions(t.admissions, split=NONE)
-    )
+def test_every_patient_over_the_share_is_split(spark):
+    stays = spark.range(40_000).selectExpr("if(id % 2 = 0, id, id % 800) as patient_id")
+    found = hot_keys(stays, "patient_id", KeySplit(share=0.001, min_rows=10, sample_fraction=1.0))
+    assert sorted(found) == list(range(1, 800, 2))
 
 
 def _model(stays, period):
@@ -57,7 +55,7 @@ def _model(stays, period):
 BASE = datetime(2024, 1, 1)
 stay = st.tuples(
     st.integers(1, 4),  # patient
-    st.integers(-3, 40),  # entry day offset from 2024-01-01 (some before the period)
+    st.integers(-3, 40),  # entry hour offset from 2024-01-01 (some before the period)
     st.sampled_from([0, 8 * 60, 23 * 60 + 59]),  # entry minute of day
     st.one_of(st.none(), st.integers(-2 * 24 * 60, 20 * 24 * 60)),  # length in minutes; NULL = open
 )
