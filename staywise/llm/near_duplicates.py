@@ -132,8 +132,13 @@ def _may_be_linked(similarity: Similarity) -> Column:
 
 def _compared(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Say for each pair whether its exact Jaccard similarity reaches the threshold."""
-    hubs = members.select(F.col("print").alias("hub"), F.col("text").alias("hub_text"))
-    both = pairs.join(members.select("print", "text"), "print").join(hubs, "hub").select("print", "hub", "text", "hub_text")
+    texts = members.select("print", "text")  # the same for both sides, so that it is shuffled once
+    both = (
+        pairs.alias("pair")
+        .join(texts.alias("one"), F.col("pair.print") == F.col("one.print"))
+        .join(texts.alias("other"), F.col("pair.hub") == F.col("other.print"))
+        .select("pair.print", "pair.hub", "one.text", F.col("other.text").alias("hub_text"))
+    )
     return both.mapInArrow(partial(_comparisons, similarity=similarity), "print long, hub long, linked boolean")
 
 

@@ -47,7 +47,7 @@ def repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) ->
     cut = partial(_paragraphs, words=similarity.words, bands=bands_for(similarity))
     paragraphs = texts.filter("doc_id is not null").mapInArrow(cut, _PARAGRAPH)
     first = F.min(F.struct("doc_id", "start", "stop")).alias("first")
-    classes = paragraphs.groupBy("print").agg(first).checkpoint()
+    classes = paragraphs.groupBy("print").agg(first, F.count("*").alias("copies")).checkpoint()
 
     def texts_of(prints: DataFrame) -> DataFrame:
         places = classes.join(prints, "print", "left_semi").select("print", "first.*")
@@ -56,10 +56,11 @@ def repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     keys = paragraphs.select(F.explode("keys").alias("key"), "print")
     groups = connected_components(linked_in_buckets(keys, texts_of, similarity)).withColumnRenamed("node", "print")
-    placed = classes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = placed.join(kept, "component").select("print", "kept")
-    found = paragraphs.select("doc_id", "start", "stop", "print").join(kept, "print")
+    linked = classes.join(groups, "print").select("print", "first", "component")
+    kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
+    kept = linked.join(kept, "component").select("print", "kept")
+    copied = classes.filter("copies > 1").join(groups, "print", "left_anti").select("print", F.col("first").alias("kept"))
+    found = paragraphs.select("doc_id", "start", "stop", "print").join(kept.union(copied), "print")
     return found.filter(F.struct("doc_id", "start", "stop") != F.col("kept")).select(
         "doc_id", "start", "stop", F.col("kept.doc_id").alias("kept_doc_id")
     ).distinct()
