@@ -223,6 +223,14 @@ def shared_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.shared_tax_ids(_t(spark, tables_dir))
 
 
+def patients_sharing_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.patients_sharing_tax_ids(_t(spark, tables_dir))
+
+
+def repeated_stay_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_stay_registrations(_t(spark, tables_dir))
+
+
 def orphan_diagnosis_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_diagnosis_links(_t(spark, tables_dir))
 

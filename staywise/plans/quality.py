@@ -66,6 +66,26 @@ def shared_tax_ids(t: Tables) -> DataFrame:
     return shared.join(ids, "tax_id").select("tax_id", "patients", "patient_ids")
 
 
+def _members_of_repeated(rows: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Rows whose ``keys`` two or more rows share, with their number as ``size``; NULL keys share nothing.
+
+    Only counts are gathered, so a group may hold any share of the rows.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(size)).filter(F.col(size) >= 2)
+    return rows.join(sizes, keys)
+
+
+def patients_sharing_tax_ids(t: Tables) -> DataFrame:
+    """One row per patient whose taxpayer number is registered for two or more, with how many they are."""
+    return _members_of_repeated(t.patients.select("tax_id", "patient_id"), ["tax_id"], "patients")
+
+
+def repeated_stay_registrations(t: Tables) -> DataFrame:
+    """One row per stay that shares its patient and entry time with others, with how many they are."""
+    stays = t.admissions.select("patient_id", "admitted_at", "admission_id")
+    return _members_of_repeated(stays, ["patient_id", "admitted_at"], "registrations")
+
+
 def orphan_diagnosis_links(t: Tables) -> DataFrame:
     """Links whose stay or diagnosis does not exist, flagged by which side is missing."""
     stays = t.admissions.select("admission_id", F.lit(True).alias("_stay"))
