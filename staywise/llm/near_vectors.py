@@ -49,7 +49,7 @@ def near_vector_groups(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
     ).checkpoint()
 
-    links = _links(distinct, least, cell_size, visits, sample)
+    links = _links(distinct, least, cell_size, visits, sample).checkpoint()
     groups = connected_components(links.select("first", "lowest")).toDF("first", "component")
     counts = links.groupBy("first").agg(F.sum("links").alias("links"))
     classes = distinct.select("print", "first", "copies").join(counts, "first", "left").join(groups, "first", "left").select(
