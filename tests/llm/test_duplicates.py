@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from staywise.llm import near_vectors
 from staywise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from staywise.llm.near_vectors import near_vector_groups
 from staywise.llm.repeated_lines import drop_repeated_lines
@@ -134,3 +135,16 @@ def test_near_vectors_equal_direct_comparison(spark):
         len(rows) + k: (0, len(rows) + k, True) for k in range(len(odd))
     }
     assert near_vector_groups(table.limit(0)).count() == 0
+
+
+def test_near_vectors_of_a_group_that_spans_dozens_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "_BLOCK", 250)
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=32) + rng.normal(size=(700, 32)) * 0.2
+    rows = np.concatenate((group, rng.normal(size=(1300, 32))))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95) & ~np.eye(len(rows), dtype=bool)
+    expected = smallest_reachable(range(len(rows)), np.argwhere(near).tolist())
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vector_groups(table, cell_size=10).collect()}
+    assert found == {i: (int(near[i].sum()), expected[i]) for i in range(len(rows))}
