@@ -20,14 +20,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """Keep the earliest of all lines within one edit of each other, by ``doc_id`` and place in the text.
 
     A line goes when any earlier line, kept or not, is equal or within one edit. Words are
-    what stands between spaces. Lines of fewer than ``min_words`` words (three at least) always stay.
+    what stands between spaces. Lines of fewer than ``min_words`` words (three at least) go only
+    when an earlier one is equal, since one word is much of what they say. Blank lines stay.
     Documents that lose all that they say go; all others keep their columns, with the rest of
     the lines in ``text``. A text that is NULL or empty stays. Rows that repeat a ``doc_id``
     count as one document: what is said first in one of them stays in all. An empty table
     stays empty.
     """
-    lines = _lines(docs, max(min_words, 3))
-    dropped = _exact_repeats(lines).union(_near_repeats(docs, lines)).distinct()
+    lines = _lines(docs)
+    long = lines.withColumn("words", F.size(F.split("said", " "))).filter(F.col("words") >= max(min_words, 3))
+    dropped = _exact_repeats(lines).union(_near_repeats(docs, long)).distinct()
     by_doc = dropped.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("line").alias("_dropped"))
     joined = docs.join(by_doc.hint("shuffle_hash"), docs["doc_id"] == F.col("_id"), "left")
 
@@ -35,7 +37,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     rest = _let(F.split(docs["text"].cast("string"), "\n"), lambda said: F.array_join(F.transform(kept(said), lambda k: F.get(said, k)), "\n"))
     text = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(rest)
     result = joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), F.col("_dropped").isNull().alias("_whole"))
-    return result.filter(F.col("_whole") | (F.trim("text") != "")).drop("_whole")
+    return result.filter(F.col("_whole") | _says_something(F.col("text"))).drop("_whole")
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -43,10 +45,14 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, number, text and number of words of each line that is long enough."""
+def _says_something(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, number and text of each line that isn't blank."""
     lines = docs.select(docs["doc_id"], F.posexplode(F.split(docs["text"].cast("string"), "\n")).alias("line", "said"))
-    return lines.filter("doc_id is not null").withColumn("words", F.size(F.split("said", " "))).filter(F.col("words") >= min_words)
+    return lines.filter(F.col("doc_id").isNotNull() & _says_something(F.col("said")))
 
 
 def _place() -> Column:

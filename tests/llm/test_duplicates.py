@@ -84,13 +84,14 @@ def test_repeated_lines_equal_direct_comparison(spark):
                 line[k : k + rng.randrange(2)] = [f"n{rng.randrange(3)}"][: rng.randrange(2)]
             lines.append(" ".join(line))
         docs.append((i, "\n".join(lines)))
-    earlier, expected = [], {}
+    earlier, said, expected = [], set(), {}
     for i, text in docs:
         kept = []
         for line in text.split("\n"):
             words = line.split(" ")
-            if len(words) < 5 or not any(one_edit(words, e) for e in earlier):
+            if line not in said and (len(words) < 5 or not any(one_edit(words, e) for e in earlier)):
                 kept.append(line)
+            said.add(line)
             if len(words) >= 5:
                 earlier.append(words)
         if "".join(kept).strip():
@@ -99,6 +100,13 @@ def test_repeated_lines_equal_direct_comparison(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_copies_go_with_their_short_lines(spark):
+    text = "Title\n\none two three four five six\n \n\n你好世界你好世界\nEnd."
+    rows = [(1, text), (2, text), (3, f"{text}\nNew end."), (4, "你好世界你好世界"), (5, "\n \n")]
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text.strip() for r in found.collect()} == {1: text, 3: "New end.", 5: ""}
+
+
 def test_repeated_lines_with_odd_rows_and_clashing_columns(spark):
     line = "one two three four five six"
     rows = [(1, line, "x"), (1, line, "y"), (2, line, "z"), (3, None, None), (4, "", "e"), (None, line, "n")]
