@@ -17,17 +17,13 @@ from pyspark.sql import functions as F
 
 #: Documents that one task numbers together, on average.
 _RUN = 2_000
+#: Where there are more sources than slots, those that are due fewer slots than this share theirs.
+_ALONE = 10
 
 
-def square_root_weights(docs: DataFrame, source: str = "source", slots: int = 1_000) -> dict[str | None, float]:
-    """The square root of each source's number of documents: large sources lead without drowning small ones.
-
-    A mix has a slot for at most ``slots`` sources, so more of them are an error.
-    """
-    rows = docs.groupBy(docs[source].cast("string")).count().limit(slots + 1).collect()
-    if len(rows) > slots:
-        raise ValueError(f"more than {slots} sources")
-    return {name: math.sqrt(n) for name, n in rows}
+def square_root_weights(docs: DataFrame, source: str = "source") -> DataFrame:
+    """``source`` and ``weight``, the square root of its number of documents: large sources lead without drowning small ones."""
+    return docs.groupBy(docs[source].cast("string").alias("source")).agg(F.sqrt(F.count("*")).alias("weight"))
 
 
 def whole_shares(weights: Sequence[float], slots: int) -> list[int]:
@@ -56,23 +52,31 @@ def block_slots(shares: Sequence[int]) -> list[list[int]]:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, float], source: str = "source", block_chars: int = 1_000_000, slots: int = 1_000
+    docs: DataFrame, weights: Mapping[str | None, float] | DataFrame, source: str = "source", block_chars: int = 1_000_000, slots: int = 1_000
 ) -> DataFrame:
-    """Sort documents into a mix of their sources by ``weights``.
+    """Sort documents into a mix of their sources by ``weights``, a mapping or a table of sources and weights.
 
     A source's documents are shuffled by hash and cut into blocks of ``block_chars``
     characters. Weights are rounded to shares of ``slots``. The result is sorted by two
     new columns, which replace columns of the same names: ``mix_slot``, the slot of the
     document's block, and ``mix_place``, the characters of its source before it.
 
+    Where there are more sources than ``slots``, small ones share the slots that are due to
+    all of them. There, ``mix_place`` is the characters of all small sources that are due
+    before the document: it stands at a random point between its own release and deadline.
+
     All rows stay. When a source ends, its further slots are empty and the others go on.
     Documents of a source without weight come last, without a slot. NULL is a source like
     any other, and a missing text counts as an empty one. An empty table stays empty.
     """
-    shares = whole_shares(list(weights.values()), slots) if weights else []
-    placed = _placed(docs, source)
+    if isinstance(weights, Mapping):
+        weights = docs.sparkSession.createDataFrame([(k, float(w)) for k, w in weights.items()], "source string, weight double")
+    weights = weights.toDF("source", "weight").select(_key(F.col("source")).alias("key"), "weight")
+    alone, small, total = _split(weights, slots)
+    shares = whole_shares(list(alone.values()), slots) if alone else []
+    placed = _placed(docs, source, small, total)
     block = F.floor(placed["mix_place"] / block_chars)
-    own = F.from_json(F.lit(json.dumps(dict(zip(map(_key, weights), block_slots(shares))))), "map<string,array<bigint>>")
+    own = F.from_json(F.lit(json.dumps(dict(zip(alone, block_slots(shares))))), "map<string,array<bigint>>")
     own = F.try_element_at(own, placed["key"])
     slot = F.floor(block / F.size(own)) * slots + F.get(own, block % F.size(own))
     names = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
@@ -80,27 +84,50 @@ def mix_sources(
     return mixed.orderBy(F.col("mix_slot").asc_nulls_last(), "mix_place")
 
 
-def _key(source: str | None) -> str:
-    return "" if source is None else f"={source}"
+def _key(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
 
+def _split(weights: DataFrame, slots: int) -> tuple[dict[str, float], DataFrame, float]:
+    """Weights of the sources with slots of their own and of all small ones together (``small``), the small ones, and their sum."""
+    rows = weights.limit(slots + 1).collect()
+    if len(rows) <= slots:
+        return {r["key"]: r["weight"] for r in rows}, weights.limit(0), 0.0
+    least, total = weights.agg(F.min("weight"), F.sum("weight")).first()
+    if not 0 < least <= total < math.inf:
+        raise ValueError("all weights must be positive")
+    is_small = F.col("weight") * slots < _ALONE * total
+    alone = {r["key"]: r["weight"] for r in weights.filter(~is_small).collect()}  # at most slots / _ALONE
+    small = weights.filter(is_small)
+    rest = small.agg(F.sum("weight")).first()[0]
+    return (alone | {"small": rest} if rest else alone), small, rest or 0.0
 
-def _placed(docs: DataFrame, source: str) -> DataFrame:
+
+def _placed(docs: DataFrame, source: str, small: DataFrame, total: float) -> DataFrame:
     """Each row as ``doc``, its source's ``key`` and the characters of the source before it.
 
+    Sources in ``small`` have one key together, and are stretched to the ``total`` of their weights.
+
     Rows are dealt to runs by hash. The characters of all earlier runs enter each run as
     a first row of that length, so that one sum over the run, in one shuffle, is enough.
     """
     runs = math.ceil(docs.count() / _RUN) or 1
     order = F.xxhash64(docs["doc_id"])
     rows = docs.select(
-        F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit("")).alias("key"),
+        _key(docs[source]).alias("key"),
         F.pmod(order, F.lit(runs)).alias("run"),
         order.alias("order"),
         (F.coalesce(F.length(docs["text"]), F.lit(0)) + 1).cast("long").alias("chars"),
         F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
+        F.lit(None).cast("double").alias("weight"),
     )
     sizes = rows.groupBy("key", "run").agg(F.sum("chars").alias("chars"))
     before = "sum(chars) over (partition by key order by run) - chars as chars"
-    firsts = sizes.selectExpr("key", "run", "null as order", before, "null as doc")
-    place = "sum(chars) over (partition by key, run order by order nulls first rows unbounded preceding) - chars as mix_place"
-    return rows.union(firsts).selectExpr("key", "doc", place).filter("doc is not null")
+    firsts = sizes.join(small, "key", "left").selectExpr("key", "run", "null as order", before, "null as doc", "weight")
+    earlier = "over (partition by key, run order by order nulls first rows unbounded preceding)"
+    placed = rows.union(firsts).selectExpr("key", "doc", "chars", f"sum(chars) {earlier} - chars as place", f"max(weight) {earlier} as weight")
+    chance = F.pmod(F.xxhash64("key", "doc.doc_id"), F.lit(1 << 20)) / (1 << 20)
+    due = F.floor((F.col("place") + chance * F.col("chars")) * total / F.col("weight"))
+    return placed.filter("doc is not null").select(
+        F.when(F.col("weight").isNull(), F.col("key")).otherwise("small").alias("key"), "doc", F.coalesce(due, "place").alias("mix_place")
+    )

@@ -93,3 +93,15 @@ def test_mix_keeps_all_rows_in_order(spark):
     order = [(r.mix_slot, r.mix_place) for r in found[:-1]]
     assert order == sorted(order)
     assert mix_sources(docs.limit(0), {}).count() == 0
+
+
+def test_more_sources_than_slots_share_what_is_due_to_them(spark):
+    rows = [(i, "x" * 99, f"small{i}") for i in range(300)] + [(i, "x" * 99, "big") for i in range(300, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {source: 150.0 if source == "big" else 1.0 for _, _, source in rows}
+    found = mix_sources(docs, weights, block_chars=1000, slots=40).collect()
+    assert sorted(tuple(r)[:3] for r in found) == sorted(rows)
+    assert [(r.mix_slot, r.mix_place) for r in found] == sorted((r.mix_slot, r.mix_place) for r in found)
+    begun = [r.source == "big" for r in found if r.mix_slot < 20]
+    assert 60 <= sum(begun) <= 80 and 90 <= len(begun) - sum(begun) <= 170
+    assert mix_sources(docs, square_root_weights(docs), slots=40).count() == 700
