@@ -6,7 +6,9 @@ sketch: its shingles are dealt to parts by their hash, and each part holds the X
 its shingles' hashes. One differing shingle changes one part at most, so the number of
 differing parts never exceeds the size of the symmetric difference. The threshold bounds
 that difference for documents of a size band; with more parts than the bound, two linked
-documents agree in whole parts, and equal parts are joined. Parity sketches of single bits
+documents agree in whole parts, and equal parts are joined. Of larger sets only 40 parts
+are joined; that these all differ in spite of a link happens at the threshold about once
+in a hundred million times, and such a link is missed. Parity sketches of single bits
 then rule out pairs that differ too much, and exact similarity decides on the others.
 """
 
