@@ -2,11 +2,16 @@
 
 Tables: ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, quality, toxic``),
 ``pages`` (``page_id, url``), ``embeddings`` (``vec_id, embedding``) and ``benchmark`` (``item_id, text``).
+
+Jobs that use tokenizers read their files from a folder on the driver, by default the one that the
+environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_hits
@@ -17,8 +22,11 @@ from .near_vectors import near_vector_groups
 from .quality import quality_score, train_quality_model
 from .repeated_lines import drop_repeated_lines
 from .repeated_passages import repeated_passages
+from .token_alignment import TokenizerPair, aligned_tokens, count_links
+from .token_counts import token_count
 from .toxicity import toxicity, train_toxicity_model
 from .url_filters import UrlRule, judge_urls
+from .whitening import whiten
 
 URL_RULES = [
     UrlRule("com", "/", "allow"),
@@ -104,3 +112,65 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return near_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def _tokenizer(folder: str | None, file: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4,096 tokens."""
+    docs = _table(spark, folder, "documents")
+    tokens = token_count(docs["text"], _tokenizer(tokenizers, "piece_bpe_32k.model"))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def white_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding, which is rounded down to 256ths first.
+
+    Embeddings that are NULL or hold NULL or non-finite numbers are left out. ``n`` is the number of different
+    rounded vectors, and ``deviation`` the squared distance from their mean in 256ths of ``1 / n``.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    finite = F.forall(entries, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = _table(spark, folder, "embeddings").filter(finite)
+    found = whiten(rows.select("vec_id", F.transform(entries, lambda x: F.floor(x * 256)).alias("x")), "x", components=4)
+    each = found.select("vec_id", "white", F.posexplode(F.arrays_zip("white.coordinates", "white.explained")).alias("place", "found"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.col("white.fitted").alias("n"),
+        "white.deviation",
+        F.col("found.coordinates").alias("whitened"),
+        "found.explained",
+        "white.identity_error",
+    )
+
+
+def token_groups(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    A link joins two tokens that end at the same byte. ``n_best`` counts the links that are the most frequent
+    ones of their piece in all documents, ``count_sum`` adds up how frequent each link is, and
+    ``groups_sha256`` tells whether two alignments are the same.
+    """
+    docs = _table(spark, folder, "documents")
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    links = count_links(docs, TokenizerPair.load(*(_tokenizer(tokenizers, name) for name in names)))
+    aligned = docs.select("doc_id", aligned_tokens(docs["text"], links).alias("groups"))
+
+    def total(value) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda found, group: found + value(group))
+
+    written = F.transform("groups", lambda group: F.concat(F.array_join(group["a"], ","), F.lit("|"), F.array_join(group["b"], ",")))
+    return aligned.select(
+        "doc_id",
+        total(lambda group: F.size(group["a"])).alias("n_a"),
+        total(lambda group: F.size(group["b"])).alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.size("groups").cast("long").alias("n_links"),
+        total(lambda group: group["best"].cast("long")).alias("n_best"),
+        total(lambda group: group["count"]).alias("count_sum"),
+        F.when(F.size("groups") > 0, F.sha2(F.array_join(written, ";"), 256)).otherwise("").alias("groups_sha256"),
+    )
