@@ -10,8 +10,12 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_hits
@@ -22,7 +26,7 @@ from .near_vectors import near_vector_groups
 from .quality import quality_score, train_quality_model
 from .repeated_lines import drop_repeated_lines
 from .repeated_passages import repeated_passages
-from .token_alignment import TokenizerPair, aligned_tokens, count_links
+from .token_alignment import TokenizerPair, align_texts, count_links
 from .token_counts import token_count
 from .toxicity import toxicity, train_toxicity_model
 from .url_filters import UrlRule, judge_urls
@@ -158,19 +162,29 @@ def token_groups(spark: SparkSession, folder: str, tokenizers: str | None = None
     docs = _table(spark, folder, "documents")
     names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
     links = count_links(docs, TokenizerPair.load(*(_tokenizer(tokenizers, name) for name in names)))
-    aligned = docs.select("doc_id", aligned_tokens(docs["text"], links).alias("groups"))
+    digest = F.arrow_udf(lambda texts: pa.concat_arrays(list(map(_digest, align_texts(texts, links)))), _DIGEST)
+    return docs.select("doc_id", digest(docs["text"].cast("string")).alias("found")).select("doc_id", "found.*")
 
-    def total(value) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda found, group: found + value(group))
 
-    written = F.transform("groups", lambda group: F.concat(F.array_join(group["a"], ","), F.lit("|"), F.array_join(group["b"], ",")))
-    return aligned.select(
-        "doc_id",
-        total(lambda group: F.size(group["a"])).alias("n_a"),
-        total(lambda group: F.size(group["b"])).alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.size("groups").cast("long").alias("n_links"),
-        total(lambda group: group["best"].cast("long")).alias("n_best"),
-        total(lambda group: group["count"]).alias("count_sum"),
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(written, ";"), 256)).otherwise("").alias("groups_sha256"),
-    )
+_DIGEST = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
+
+
+def _digest(texts: pa.ListArray) -> pa.StructArray:
+    """Sums over the groups of each text, and a hash of them written as ``a1,a2|b1;a3|b2,b3``."""
+    groups, bounds = texts.flatten(), np.append(0, np.cumsum(pc.list_value_length(texts)))
+
+    def total(values) -> pa.Array:
+        return pa.array(np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[bounds]))
+
+    written = pc.binary_join_element_wise(*(pc.binary_join(groups.field(side).cast(pa.list_(pa.string())), ",") for side in "ab"), "|")
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), written), ";")
+    columns = {
+        "n_a": total(pc.list_value_length(groups.field("a"))),
+        "n_b": total(pc.list_value_length(groups.field("b"))),
+        "n_groups": pa.array(np.diff(bounds)),
+        "n_links": pa.array(np.diff(bounds)),
+        "n_best": total(groups.field("best").to_numpy(zero_copy_only=False)),
+        "count_sum": total(groups.field("count")),
+        "groups_sha256": pa.array([sha256(text).hexdigest() if text else "" for text in whole.cast(pa.binary()).to_pylist()], pa.string()),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -14,7 +14,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +32,8 @@ _GROUP = "struct<a:array<int>,b:array<int>,count:bigint,best:boolean>"
 _SPACE = "▁"
 #: A text is cut before each single space between two other characters; no token of either kind reaches across.
 _CHUNK = re.compile(r"\s*\S+(?:(?! \S)\s+\S*)*|\s+")
-#: Characters whose chunks are aligned together.
-_RUN = 2_000_000
+#: Characters whose chunks are aligned together, and chunks that a task remembers before it starts afresh.
+_RUN, _KNOWN_CHUNKS = 1_000_000, 400_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,9 @@ def count_links(docs: DataFrame, pair: TokenizerPair) -> LinkCounts:
         total = np.zeros(len(aligner.pairs), np.int64)
         for batch in batches:
             for run in _runs(batch["text"]):
-                aligned = aligner.align(run)
-                total += np.bincount(aligned.links, aligned.repeats, len(total)).astype(np.int64)
+                known, chunks, _ = aligner.align(run)
+                times = np.repeat(np.bincount(chunks, minlength=len(known.bounds) - 1), np.diff(known.bounds))
+                total += np.bincount(known.links, times, len(total)).astype(np.int64)
         return total
 
     keys = _aligner(pair).pairs.keys
@@ -85,18 +87,18 @@ def aligned_tokens(text: Column, found: LinkCounts) -> Column:
     Names of special tokens are plain text. Texts are aligned whole. A text that is NULL or empty, or that either
     tokenizer changes (as the sign that stands for a space), has no groups.
     """
-    return F.arrow_udf(lambda texts: _aligned(texts, found), f"array<{_GROUP}>")(text.cast("string"))
+    return F.arrow_udf(lambda texts: pa.concat_arrays(list(align_texts(texts, found))), f"array<{_GROUP}>")(text.cast("string"))
 
 
-def _aligned(texts: pa.Array, found: LinkCounts) -> pa.Array:
-    aligner = _aligner(found.pair)
-    runs = [aligner.align(run).groups(found) for run in _runs(texts)]
-    return pa.concat_arrays(runs) if runs else pa.array([], _ARROW_GROUPS)
-
-
-_ARROW_GROUPS = pa.list_(
-    pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32())), ("count", pa.int64()), ("best", pa.bool_())])
-)
+def align_texts(texts: pa.Array, found: LinkCounts) -> Iterator[pa.ListArray]:
+    """The groups of each text, as :func:`aligned_tokens` gives them, for one run of texts after another."""
+    for run in _runs(texts):
+        known, chunks, firsts = _aligner(found.pair).align(run)
+        columns = [known.a, known.b, pa.array(found.counts[known.links]), pa.array(found.best[known.links])]
+        groups = pa.StructArray.from_arrays(columns, ["a", "b", "count", "best"])
+        by_chunk = pa.ListArray.from_arrays(pa.array(known.bounds, pa.int32()), groups).take(pa.array(chunks))
+        ends = np.append(0, np.cumsum(np.diff(known.bounds)[chunks]))
+        yield pa.ListArray.from_arrays(pa.array(ends[firsts], pa.int32()), by_chunk.flatten())
 
 
 def _runs(texts: pa.Array) -> Iterator[list[str]]:
@@ -107,8 +109,7 @@ def _runs(texts: pa.Array) -> Iterator[list[str]]:
         if size >= _RUN:
             yield run
             run, size = [], 0
-    if run:
-        yield run
+    yield run
 
 
 class PerfectHash:
@@ -152,32 +153,20 @@ class PerfectHash:
 
 
 @dataclass(frozen=True)
-class Aligned:
-    """The distinct chunks of some texts with their groups, and which chunks each text has."""
+class Groups:
+    """The groups of many chunks of text, end to end."""
 
-    #: First group of each distinct chunk, and the end of the last.
+    #: First group of each chunk, and the end of the last.
     bounds: np.ndarray
     #: Number of each group's link.
     links: np.ndarray
-    #: Ids of the tokens of each group, as lists.
+    #: Ids of the tokens of each group.
     a: pa.ListArray
     b: pa.ListArray
-    #: Chunks of all texts in their order, and the first one of each text.
-    chunks: np.ndarray
-    firsts: np.ndarray
-
-    @cached_property
-    def repeats(self) -> np.ndarray:
-        """How often the chunk of each group occurs."""
-        return np.repeat(np.bincount(self.chunks, minlength=len(self.bounds) - 1), np.diff(self.bounds))
-
-    def groups(self, found: LinkCounts) -> pa.ListArray:
-        groups = pa.StructArray.from_arrays(
-            [self.a, self.b, pa.array(found.counts[self.links]), pa.array(found.best[self.links])], ["a", "b", "count", "best"]
-        )
-        by_chunk = pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), groups).take(pa.array(self.chunks))
-        ends = np.append(0, np.cumsum(np.diff(self.bounds)[self.chunks]))
-        return pa.ListArray.from_arrays(pa.array(ends[self.firsts], pa.int32()), by_chunk.flatten())
+
+    def followed_by(self, more: Groups) -> Groups:
+        bounds = np.append(self.bounds, self.bounds[-1] + more.bounds[1:])
+        return Groups(bounds, np.append(self.links, more.links), pa.concat_arrays([self.a, more.a]), pa.concat_arrays([self.b, more.b]))
 
 
 @lru_cache(maxsize=1)
@@ -199,34 +188,45 @@ class Aligner:
         if any(re.search(f"[^{_SPACE}]{_SPACE}", self._b.id_to_piece(k)) for k in range(len(self._b))):
             raise ValueError("pieces must not hold a space after another character")
         self.pairs = PerfectHash(_linkable(self._a_bytes, self._b_bytes))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._changed: set[int] = set()
+        self._groups = self._grouped([])
 
     def _piece_bytes(self, k: int) -> bytes:
         piece = self._b.id_to_piece(k)
         return bytes([int(piece[1:-1], 16)]) if self._b.is_byte(k) else piece.replace(_SPACE, " ").encode()
 
-    def align(self, texts: list[str]) -> Aligned:
-        numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-        chunks = [[numbers[chunk] for chunk in _CHUNK.findall(" " + text)] if text else [] for text in texts]
-        distinct = list(numbers)
-        a = [found.ids for found in self._a.encode_batch_fast(distinct, add_special_tokens=False)]
-        b = self._b.encode([chunk[1:] for chunk in distinct], num_threads=1)
-        for k, chunk in enumerate(distinct):
+    def align(self, texts: list[str]) -> tuple[Groups, np.ndarray, np.ndarray]:
+        """Groups of all chunks met so far, the numbers of the texts' chunks in them, and the first chunk of each text."""
+        if len(self._numbers) > _KNOWN_CHUNKS:
+            self._forget()
+        numbers, before = self._numbers, len(self._numbers)
+        chunks = [[numbers.setdefault(chunk, len(numbers)) for chunk in _CHUNK.findall(" " + text)] if text else [] for text in texts]
+        if len(numbers) > before:
+            self._groups = self._groups.followed_by(self._grouped(list(islice(numbers, before, None)), before))
+        if self._changed:
+            chunks = [[] if self._changed.intersection(text) else text for text in chunks]
+        firsts = np.cumsum([0, *map(len, chunks)])
+        return self._groups, np.fromiter(chain.from_iterable(chunks), np.int64, firsts[-1]), firsts
+
+    def _grouped(self, chunks: list[str], first: int = 0) -> Groups:
+        a = [found.ids for found in self._a.encode_batch_fast(chunks, add_special_tokens=False)]
+        b = self._b.encode([chunk[1:] for chunk in chunks], num_threads=1)
+        for k, chunk in enumerate(chunks):
             if not chunk.encode() == b"".join(map(self._a_bytes.__getitem__, a[k])) == b"".join(map(self._b_bytes.__getitem__, b[k])):
                 a[k] = b[k] = []
-        changed = {k for k, ids in enumerate(a) if not ids}
-        if changed:
-            chunks = [[] if changed.intersection(text) else text for text in chunks]
-
+                self._changed.add(first + k)
         a_ids, a_ends, a_bounds = _joined(a, self._a_bytes)
         b_ids, b_ends, _ = _joined(b, self._b_bytes)
-        cuts, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
-        return Aligned(
+        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        return Groups(
             np.searchsorted(a_last, a_bounds),
             self.pairs[_key(a_ids[a_last], b_ids[b_last])],
             pa.ListArray.from_arrays(pa.array(np.append(0, a_last + 1), pa.int32()), pa.array(a_ids, pa.int32())),
             pa.ListArray.from_arrays(pa.array(np.append(0, b_last + 1), pa.int32()), pa.array(b_ids, pa.int32())),
-            np.array([k for text in chunks for k in text], np.int64),
-            np.append(0, np.cumsum([len(text) for text in chunks])).astype(np.int64),
         )
 
 
@@ -246,10 +246,9 @@ def _linkable(a: list[bytes], b: list[bytes]) -> np.ndarray:
     for known, vocabulary in zip(by_bytes, (a, b)):
         for k, token in enumerate(vocabulary):
             known[token].append(k)
-    shorter_b = {(i, j) for i, token in enumerate(a) for cut in range(len(token)) for j in by_bytes[1].get(token[cut:], ())}
-    shorter_a = {(i, j) for j, token in enumerate(b) for cut in range(len(token)) for i in by_bytes[0].get(token[cut:], ())}
-    pairs = np.array(sorted(shorter_b | shorter_a), np.int64).reshape(-1, 2)
-    return _key(pairs[:, 0], pairs[:, 1])
+    shorter_b = (i << 32 | j for i, token in enumerate(a) for cut in range(len(token)) for j in by_bytes[1].get(token[cut:], ()))
+    shorter_a = (i << 32 | j for j, token in enumerate(b) for cut in range(len(token)) for i in by_bytes[0].get(token[cut:], ()))
+    return np.unique(np.fromiter(chain(shorter_b, shorter_a), np.uint64))
 
 
 def _byte_letters() -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: What the vocabulary writes for a space.
 _SPACE = "▁"
 #: Words whose counts a task remembers, and the longest of them in characters.
-_KNOWN_WORDS, _KNOWN_LENGTH = 300_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 1_000_000, 40
 
 
 def token_count(text: Column, model: str | Path) -> Column:

@@ -1,5 +1,6 @@
 """Token counts and alignments against the tokenizer libraries, and whitened vectors against plain NumPy. All texts are made up."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from staywise.llm.jobs import document_tokens, token_groups
 from staywise.llm.token_alignment import PerfectHash, TokenizerPair, aligned_tokens, count_links
 from staywise.llm.token_counts import token_count
 from staywise.llm.whitening import whiten
@@ -67,7 +69,7 @@ def aligned_directly(text, a, b):
     return groups
 
 
-def test_alignment_equals_that_of_whole_texts(spark, folder, texts):
+def test_alignment_equals_that_of_whole_texts(spark, folder, texts, tmp_path):
     names = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
     a, b = tokenizers.Tokenizer.from_file(names[0]), sentencepiece.SentencePieceProcessor(model_file=names[1])
     a.encode_special_tokens = True
@@ -87,6 +89,17 @@ def test_alignment_equals_that_of_whole_texts(spark, folder, texts):
             assert (g["count"], g.best) == (count, count == highest[g.b[-1]])
     assert count_links(docs.limit(0), TokenizerPair.load(*names)).counts.sum() == 0
 
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row in token_groups(spark, str(tmp_path), folder).collect():
+        groups = expected[row.doc_id]
+        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        linked = [counts[x[-1], y[-1]] for x, y in groups]
+        best = sum(count == highest[y[-1]] for count, (_, y) in zip(linked, groups))
+        sums = (sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups), len(groups), len(groups), best, sum(linked))
+        assert tuple(row)[1:] == (*sums, hashlib.sha256(written.encode()).hexdigest() if groups else "")
+    sizes = {r.doc_id: r.n_bytes for r in document_tokens(spark, str(tmp_path), folder).collect()}
+    assert sizes == {k: len((text or "").encode()) for k, text in enumerate(texts)}
+
 
 @pytest.mark.parametrize("by_copies", [False, True])
 def test_whitened_vectors_equal_numpy(spark, by_copies):
