@@ -9,19 +9,19 @@ added up as a tree. A second pass aligns the texts again and looks the counts up
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +32,15 @@ _GROUP = "struct<a:array<int>,b:array<int>,count:bigint,best:boolean>"
 _SPACE = "▁"
 #: A text is cut before each single space between two other characters; no token of either kind reaches across.
 _CHUNK = re.compile(r"\s*\S+(?:(?! \S)\s+\S*)*|\s+")
+#: How byte-level tokenizers cut a text into words.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters whose chunks are aligned together, and chunks that a task remembers before it starts afresh.
 _RUN, _KNOWN_CHUNKS = 1_000_000, 400_000
 
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """Files of a byte-level tokenizer (``a``) and of a SentencePiece model that falls back to bytes (``b``)."""
+    """Files of a byte-level byte-pair tokenizer in JSON (``a``) and of a SentencePiece model that falls back to bytes (``b``)."""
 
     a: bytes
     b: bytes
@@ -178,12 +180,12 @@ class Aligner:
     """Aligns texts; ``pairs`` numbers all pairs of tokens that can be linked."""
 
     def __init__(self, pair: TokenizerPair):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self._a = tokenizers.Tokenizer.from_buffer(pair.a)
-        self._a.encode_special_tokens = True
+        ranks = _byte_ranks(json.loads(pair.a)["model"])
+        self._a = tiktoken.Encoding("a", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pair.b)
-        letters = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        self._a_bytes = [bytes(letters.get(c, 0) for c in self._a.id_to_token(k) or "") for k in range(self._a.get_vocab_size())]
+        self._a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self._a_bytes[k] = token
         self._b_bytes = [self._piece_bytes(k) for k in range(len(self._b))]
         if any(re.search(f"[^{_SPACE}]{_SPACE}", self._b.id_to_piece(k)) for k in range(len(self._b))):
             raise ValueError("pieces must not hold a space after another character")
@@ -191,7 +193,7 @@ class Aligner:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._numbers = _Numbers()
         self._changed: set[int] = set()
         self._groups = self._grouped([])
 
@@ -204,7 +206,7 @@ class Aligner:
         if len(self._numbers) > _KNOWN_CHUNKS:
             self._forget()
         numbers, before = self._numbers, len(self._numbers)
-        chunks = [[numbers.setdefault(chunk, len(numbers)) for chunk in _CHUNK.findall(" " + text)] if text else [] for text in texts]
+        chunks = [list(map(numbers.__getitem__, _CHUNK.findall(" " + text))) if text else [] for text in texts]
         if len(numbers) > before:
             self._groups = self._groups.followed_by(self._grouped(list(islice(numbers, before, None)), before))
         if self._changed:
@@ -213,12 +215,14 @@ class Aligner:
         return self._groups, np.fromiter(chain.from_iterable(chunks), np.int64, firsts[-1]), firsts
 
     def _grouped(self, chunks: list[str], first: int = 0) -> Groups:
-        a = [found.ids for found in self._a.encode_batch_fast(chunks, add_special_tokens=False)]
+        a = list(map(self._a.encode_ordinary, chunks))
         b = self._b.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        for k, chunk in enumerate(chunks):
-            if not chunk.encode() == b"".join(map(self._a_bytes.__getitem__, a[k])) == b"".join(map(self._b_bytes.__getitem__, b[k])):
-                a[k] = b[k] = []
-                self._changed.add(first + k)
+        whole = "".join(chunks).encode()
+        if not whole == _text(chain.from_iterable(a), self._a_bytes) == _text(chain.from_iterable(b), self._b_bytes):
+            for k, chunk in enumerate(chunks):
+                if not chunk.encode() == _text(a[k], self._a_bytes) == _text(b[k], self._b_bytes):
+                    a[k] = b[k] = []
+                    self._changed.add(first + k)
         a_ids, a_ends, a_bounds = _joined(a, self._a_bytes)
         b_ids, b_ends, _ = _joined(b, self._b_bytes)
         _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
@@ -230,10 +234,23 @@ class Aligner:
         )
 
 
+class _Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def _text(ids: Iterable[int], token_bytes: list[bytes]) -> bytes:
+    return b"".join(map(token_bytes.__getitem__, ids))
+
+
 def _joined(chunks: list[list[int]], token_bytes: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of all chunks, the byte at which each ends, and the first token of each chunk."""
-    ids = np.array([k for chunk in chunks for k in chunk], np.int64)
-    return ids, np.cumsum([len(token_bytes[k]) for k in ids.tolist()], dtype=np.int64), np.cumsum([0, *map(len, chunks)])
+    ids = np.fromiter(chain.from_iterable(chunks), np.int64)
+    lengths = np.fromiter(map(len, token_bytes), np.int64)
+    return ids, np.cumsum(lengths[ids]), np.cumsum([0, *map(len, chunks)])
 
 
 def _key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -251,8 +268,13 @@ def _linkable(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return np.unique(np.fromiter(chain(shorter_b, shorter_a), np.uint64))
 
 
-def _byte_letters() -> list[str]:
-    """The letter that byte-level vocabularies write for each byte: itself if it is printable, else the next free one from 256."""
+def _byte_ranks(model: dict) -> dict[bytes, int]:
+    """Ids by the bytes of each token of a byte-level vocabulary, whose ids must follow the order of its merges."""
+    # Such vocabularies write a printable byte as itself and any other as the next free letter from 256.
     printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
     free = iter(range(256, 512))
-    return [chr(byte if byte in printable else next(free)) for byte in range(256)]
+    byte_of = {chr(byte if byte in printable else next(free)): byte for byte in range(256)}
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    if any(model["vocab"][a] > model["vocab"][b] for a, b in pairwise(merged)):
+        raise ValueError("the ids of a byte-level tokenizer must follow the order of its merges")
+    return {bytes(map(byte_of.__getitem__, token)): model["vocab"][token] for token in [*byte_of, *merged]}
