@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import diagnoses as dx
 from .operators import episodes
 from .plans import diagnoses as dxp
-from .plans import patients, quality, readmissions, stored
+from .plans import capacity, patients, quality, readmissions, records, risk, stored
 from .sources.storage import fresh_location
-from .sources.tables import Tables
+from .sources.tables import ADMISSIONS, Tables
+from .streaming.readmission_alerts import alert_feed, current_alerts
 
 SECRET_SETTING = "spark.staywise.pseudonymSecret"
 EXAMPLE_CODES = ["I10", "E11"]
@@ -288,3 +289,28 @@ def readmission_detail_by_period(spark: SparkSession, tables_dir: str) -> DataFr
     location = fresh_location(spark, "admissions-by-month")
     stored.store_admissions_by_month(t, location)
     return stored.readmission_detail_by_period(t, location)
+
+
+def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return episodes.care_episodes(_t(spark, tables_dir).admissions)
+
+
+def daily_bed_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity.daily_bed_census(_t(spark, tables_dir))
+
+
+def patient_record_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.patient_record_groups(_t(spark, tables_dir))
+
+
+def readmission_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.readmission_risk_scores(_t(spark, tables_dir))
+
+
+def readmission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the admissions table as a stream until all of it has been read; return the alerts that then hold."""
+    # A pattern, since a stream takes a plain path for a folder, and the table may be a single file.
+    arrivals = spark.readStream.schema(ADMISSIONS).parquet(f"{tables_dir}/admissions.parque[t]")
+    log, checkpoint = fresh_location(spark, "readmission-alerts"), fresh_location(spark, "readmission-alerts-checkpoint")
+    alert_feed(arrivals, log, checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return current_alerts(spark, log)

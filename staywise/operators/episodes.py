@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
 from ..functions.time import elapsed_hours, whole_days
-from .sequence import DEFAULT_SPLIT, KeySplit, hot_keys, last_before_within_key, lead_within_key
+from .sequence import (
+    DEFAULT_SPLIT,
+    HIGHEST,
+    KeySplit,
+    fold_before_within_key,
+    hot_keys,
+    last_before_within_key,
+    lead_within_key,
+)
 
 STAY_COLUMNS = ["admission_id", "patient_id", "admitted_at", "discharged_at", "specialty_id"]
 NEXT_COLUMNS = ["next_admission_id", "next_admitted_at", "next_discharged_at"]
@@ -54,7 +62,7 @@ def _sequenced_stays(admissions: DataFrame, period: Period | None) -> DataFrame:
     return stays_in_period(admissions, period).filter(F.col("patient_id").isNotNull()).select(*STAY_COLUMNS)
 
 
-def _entry_hour() -> Column:
+def entry_hour() -> Column:
     """Hours from 1970 to the stay's entry, in local time."""
     return F.unix_date(F.to_date("admitted_at")) * 24 + F.hour("admitted_at")
 
@@ -77,7 +85,7 @@ def stay_sequence(
     stays = _sequenced_stays(admissions, period)
     carry = ["admission_id", "admitted_at", "discharged_at", "specialty_id"]
     return lead_within_key(
-        stays, "patient_id", ORDER, carry, _entry_hour(), split, hot=hot
+        stays, "patient_id", ORDER, carry, entry_hour(), split, hot=hot
     )
 
 
@@ -207,7 +215,7 @@ def readmission_chains(
         "_break", F.when(~F.col("_early"), F.col("admission_id"))
     )
     marked = last_before_within_key(
-        flagged, "patient_id", ORDER, "_break", "_run", _entry_hour(), split, hot=hot
+        flagged, "patient_id", ORDER, "_break", "_run", entry_hour(), split, hot=hot
     )
     runs = (
         marked.filter(F.col("_early"))
@@ -226,3 +234,33 @@ def readmission_chains(
         F.col("_first.admitted_at").alias("started_at"),
         F.col("_last.next_discharged_at").alias("ended_at"),
     )
+
+
+def care_episodes(admissions: DataFrame, within_hours: int = 24, split: KeySplit = DEFAULT_SPLIT) -> DataFrame:
+    """Stays that continue one another, such as transfers and returns within a day, as one episode of care each.
+
+    A stay ends at its discharge, or at its entry when it is open or its discharge precedes its entry. It
+    continues an episode when it begins less than ``within_hours`` after the latest end among the patient's
+    stays before it, so a short stay inside a long one doesn't end the episode. All stays with an entry time take part, whatever their
+    period; those without a patient id are episodes of one nameless patient.
+
+    One row per episode: ``patient_id, first_admission_id, started_at, ended_at, stays, has_open_stay``.
+    """
+    stays = stays_in_period(admissions, None).select(*STAY_COLUMNS)
+    hot = hot_keys(stays, "patient_id", split)
+    ended = stays.withColumn("_end", F.greatest("admitted_at", "discharged_at"))
+    after = fold_before_within_key(
+        ended, "patient_id", ORDER, {"_latest_end": (HIGHEST, F.col("_end"))}, entry_hour(), split, hot
+    )
+    continues = F.col("admitted_at") < F.col("_latest_end") + F.expr(f"INTERVAL '{within_hours}' HOUR")
+    marked = after.withColumn("_opens", F.when(~F.coalesce(continues, F.lit(False)), F.col("admission_id")))
+    dealt = last_before_within_key(marked, "patient_id", ORDER, "_opens", "_open_before", entry_hour(), split, hot)
+    return (
+        dealt.groupBy("patient_id", F.coalesce("_opens", "_open_before").alias("first_admission_id"))
+        .agg(
+            F.min("admitted_at").alias("started_at"),
+            F.max("_end").alias("ended_at"),
+            F.count(F.lit(1)).alias("stays"),
+            F.bool_or(F.col("discharged_at").isNull()).alias("has_open_stay"),
+        )
+    )

@@ -15,6 +15,7 @@ processed exactly as by the plain window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -151,3 +152,42 @@ def last_before_within_key(
 
     joined = within.join(carried, [key, PART], "left")
     return joined.select(*df.columns, F.coalesce(F.col(out), F.col("_carry")).alias(out))
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A running summary of the earlier rows of a key: how rows are summed up, and how two summaries become one."""
+
+    over: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+HIGHEST = Fold(F.max, F.greatest)
+TOTAL = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
+
+
+def fold_before_within_key(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    folds: dict[str, tuple[Fold, Column]],
+    bucket: Column,
+    split: KeySplit = DEFAULT_SPLIT,
+    hot: list | None = None,
+) -> DataFrame:
+    """Add each name in ``folds``: its fold of its values over all strictly earlier rows of the same key, NULL without any."""
+    hot = hot_keys(df, key, split) if hot is None else hot
+    if not hot:
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[fold.over(value).over(w).alias(out) for out, (fold, value) in folds.items()])
+
+    tagged = tag_parts(df, key, bucket, hot)
+    w = Window.partitionBy(key, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.select("*", *[fold.over(value).over(w).alias(out) for out, (fold, value) in folds.items()])
+
+    whole_parts = tagged.filter(F.col(key).isin(hot)).groupBy(key, PART).agg(*[fold.over(value).alias(out) for out, (fold, value) in folds.items()])
+    w_parts = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = whole_parts.select(key, PART, *[fold.over(F.col(out)).over(w_parts).alias(f"_before_{out}") for out, (fold, _) in folds.items()])
+
+    joined = within.join(carried, [key, PART], "left")
+    return joined.select(*df.columns, *[fold.merge(F.col(out), F.col(f"_before_{out}")).alias(out) for out, (fold, _) in folds.items()])
