@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import diagnoses as dx
 from .operators import episodes
 from .plans import diagnoses as dxp
-from .plans import capacity, patients, quality, readmissions, records, risk, stored
+from .plans import capacity, comparison, patients, publication, quality, readmissions, records, risk, stored
 from .sources.storage import fresh_location
 from .sources.tables import ADMISSIONS, Tables
 from .streaming.readmission_alerts import alert_feed, current_alerts
@@ -314,3 +314,23 @@ def readmission_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     log, checkpoint = fresh_location(spark, "readmission-alerts"), fresh_location(spark, "readmission-alerts-checkpoint")
     alert_feed(arrivals, log, checkpoint).trigger(availableNow=True).start().awaitTermination()
     return current_alerts(spark, log)
+
+
+def diagnosis_links_month_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.diagnosis_links_month_layout(_t(spark, tables_dir), fresh_location(spark, "diagnosis-links-by-month"))
+
+
+def consolidated_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored.consolidated_admissions(_t(spark, tables_dir), fresh_location(spark, "consolidated"))
+
+
+def reidentification_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patients.reidentification_risk(_t(spark, tables_dir))
+
+
+def standardized_readmission_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparison.standardized_readmission_ratio(_t(spark, tables_dir))
+
+
+def dashboard_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publication.dashboard_publication(_t(spark, tables_dir), fresh_location(spark, "dashboards"))

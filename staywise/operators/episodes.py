@@ -107,7 +107,7 @@ def _gap_days():
     return whole_days("next_admitted_at", "discharged_at")
 
 
-def _is_early(gap: Gap):
+def is_early(gap: Gap):
     return (
         F.col("discharged_at").isNotNull()
         & F.col("next_admission_id").isNotNull()
@@ -123,7 +123,7 @@ def readmission_pairs(
 ) -> DataFrame:
     """Early readmission pairs with both stays' specialty ids (for reports on both stays)."""
     seq = stay_sequence(admissions, period, split)
-    return seq.filter(_is_early(gap)).select(
+    return seq.filter(is_early(gap)).select(
         *PAIR_COLUMNS[:7], _gap_days().alias("gap_days"), "specialty_id", "next_specialty_id"
     )
 
@@ -148,7 +148,7 @@ def readmission_funnel(
     seq = stay_sequence(admissions, period, split)
     counts = seq.agg(
         F.count(F.lit(1)).alias("admissions"),
-        F.count_if(_is_early(gap)).alias("readmissions"),
+        F.count_if(is_early(gap)).alias("readmissions"),
     )
     return counts.select(
         "admissions", (F.col("admissions") - F.col("readmissions")).alias("removed"), "readmissions"
@@ -211,7 +211,7 @@ def readmission_chains(
     """
     hot = heavy_patients(admissions, period, split)
     seq = stay_sequence(admissions, period, split, hot=hot)
-    flagged = seq.withColumn("_early", F.coalesce(_is_early(gap), F.lit(False))).withColumn(
+    flagged = seq.withColumn("_early", F.coalesce(is_early(gap), F.lit(False))).withColumn(
         "_break", F.when(~F.col("_early"), F.col("admission_id"))
     )
     marked = last_before_within_key(

@@ -21,7 +21,7 @@ from ..functions.masking import age_band, mask_name, mask_tax_id, pseudonym
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
 from ..functions.time import month_start, month_text
 from ..operators.diagnoses import PRINCIPAL, known_links, principal_code_agg, secondary_codes_agg
-from ..operators.episodes import PAIR_COLUMNS, _is_early, readmission_pairs, stay_sequence
+from ..operators.episodes import PAIR_COLUMNS, is_early, readmission_pairs, stay_sequence
 from ..operators.privacy import NotAuthorized, audience_view
 from ..operators.ranking import largest_first, rate
 from ..operators.sequence import DEFAULT_SPLIT, KeySplit
@@ -220,7 +220,7 @@ def readmissions_monthly(
     """Per entry month: stays in the period, index stays of early readmissions, and their share."""
     seq = stay_sequence(t.admissions, period, split)
     monthly = seq.groupBy(month_start("admitted_at").alias("m")).agg(
-        F.count(F.lit(1)).alias("stays"), F.count_if(_is_early(gap)).alias("readmissions")
+        F.count(F.lit(1)).alias("stays"), F.count_if(is_early(gap)).alias("readmissions")
     )
     return monthly.select(month_text("m").alias("month"), "stays", "readmissions", rate("readmissions", "stays"))
 
@@ -255,7 +255,7 @@ def readmission_rate_by_age_band_sex(
     """
     seq = stay_sequence(t.admissions, period, split)
     per_patient = seq.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(_is_early(gap)).alias("r")
+        F.count(F.lit(1)).alias("n"), F.count_if(is_early(gap)).alias("r")
     )
     profile = t.patients.select("patient_id", age_band("birth_date", as_of).alias("age_band"), "sex")
     joined = per_patient.join(profile, "patient_id")
@@ -312,7 +312,7 @@ def readmission_rate_by_diagnosis(
 ) -> DataFrame:
     """Per principal code: stays in the period carrying it, how many started an early readmission, and the share."""
     seq = stay_sequence(t.admissions, period, split).select(
-        "admission_id", F.coalesce(_is_early(gap), F.lit(False)).alias("early")
+        "admission_id", F.coalesce(is_early(gap), F.lit(False)).alias("early")
     )
     principal = known_links(t.admission_diagnoses, t.diagnoses).filter(F.col("priority") == PRINCIPAL)
     per_stay = principal.join(seq, "admission_id").groupBy("admission_id", "early").agg(F.max("code").alias("code"))
@@ -328,7 +328,7 @@ def readmission_rate_by_specialty(
     """Per specialty name: stays in the period, index stays of early readmissions, and the share."""
     seq = stay_sequence(t.admissions, period, split)
     per_id = seq.groupBy("specialty_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(_is_early(gap)).alias("r")
+        F.count(F.lit(1)).alias("n"), F.count_if(is_early(gap)).alias("r")
     )
     named = per_id.join(t.specialties, "specialty_id")
     counts = named.groupBy("specialty_name").agg(
@@ -344,7 +344,7 @@ def patient_stay_counts(
     seq = stay_sequence(t.admissions, period, split)
     return seq.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("stays"),
-        F.count_if(_is_early(gap)).alias("readmissions"),
+        F.count_if(is_early(gap)).alias("readmissions"),
         F.min("admitted_at").alias("first_admitted_at"),
         F.max("admitted_at").alias("last_admitted_at"),
     )

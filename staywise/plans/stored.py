@@ -8,17 +8,20 @@ previous version readable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period
+from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period, ts_literal
 from ..functions.time import month_text
-from ..operators.diagnoses import admission_summary
-from ..operators.episodes import stays_in_period
+from ..operators.diagnoses import admission_summary, known_links
+from ..operators.episodes import STAY_COLUMNS, stays_in_period
 from ..operators.sequence import DEFAULT_SPLIT, KeySplit
-from ..sources.storage import VersionedTable
-from ..sources.tables import ADMISSIONS, Tables
+from ..sources.storage import TableExists, VersionedTable
+from ..sources.tables import ADMISSION_DIAGNOSES, ADMISSIONS, Tables
 from .readmissions import DETAIL_COLUMNS, readmission_detail
 
 SUMMARY_COLUMNS = [
@@ -48,56 +51,63 @@ def materialize_admission_summary(
 
     Fails if ``location`` already holds a summary, unless ``replace`` is true.
     """
-    store = VersionedTable(t.spark, location)
-    store.write(admission_summary(t, period), replace=replace)
-    return read_summary(t, location)
+    if not replace and VersionedTable(t.spark, location).exists():
+        raise TableExists(f"{location} already holds a summary; pass replace=True to replace it")
+    return refresh_admission_summary(t, location, period)
 
 
 def refresh_admission_summary(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Recompute the summary from the current inputs and make it the stored version in one step."""
-    store = VersionedTable(t.spark, location)
-    store.write(admission_summary(t, period), replace=True)
+    VersionedTable(t.spark, location).write_parts(_by_month(t, period), "admit_month", _month_prints(t, period), all_new=True)
     return read_summary(t, location)
 
 
-def _differs(stored: DataFrame, current: DataFrame) -> DataFrame:
-    """Keys of rows present on one side only, or whose values differ (NULL-safe)."""
-    s, c = stored.alias("s"), current.alias("c")
-    joined = s.join(c, F.col("s.admission_id") == F.col("c.admission_id"), "full_outer")
-    same = None
-    for col in SUMMARY_COLUMNS:
-        eq = F.col(f"s.{col}").eqNullSafe(F.col(f"c.{col}"))
-        same = eq if same is None else same & eq
-    return joined.filter(~same).select(F.coalesce(F.col("s.admission_id"), F.col("c.admission_id")).alias("admission_id"))
-
-
 def merge_admission_summary(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Bring the stored summary up to date with the current inputs by merging only the stays that changed.
-
-    Stays whose admission or diagnosis rows changed (or that arrived late)
-    are replaced, new stays in the period are inserted and stays no longer in
-    the period or no longer present are deleted. When nothing changed no new
-    version is written, so running it twice changes nothing the second time.
-    The merged table is written as a new version and committed as a whole: a
-    stopped run leaves the previous version, and a rerun completes the merge
+    """Bring the stored summary up to date with the current inputs by recomputing only the months that changed.
+
+    The stored version keeps a print of the inputs of each month. Months with another print now, because stays or
+    their diagnoses were added, changed or removed, are computed and written anew; the new version reuses the folders of the others. When
+    nothing changed no version is written. A stopped run leaves the previous version, and a rerun completes the merge
     without duplicating any stay.
     """
     store = VersionedTable(t.spark, location)
-    stored = read_summary(t, location)
-    current = admission_summary(t, period).select(*SUMMARY_COLUMNS)
-    changed = _differs(stored, current)
-    if changed.limit(1).count() == 0:
-        return stored
-    kept = stored.join(changed, "admission_id", "left_anti")
-    updates = current.join(changed, "admission_id", "left_semi")
-    store.write(kept.unionByName(updates), replace=True)
+    prints = _month_prints(t, period)
+    changed = store.changed_parts(prints)
+    if changed or store.has_other_parts(prints):
+        store.write_parts(_by_month(t.replace(admissions=_of_months(t.admissions, changed)), period), "admit_month", prints)
     return read_summary(t, location)
 
 
+def _by_month(t: Tables, period: Period) -> DataFrame:
+    """The summary, dealt to tasks by time of entry, so that a month has few files."""
+    return admission_summary(t, period).withColumn("admit_month", month_text("admitted_at")).repartitionByRange("admitted_at")
+
+
+def _of_months(admissions: DataFrame, months: list[str]) -> DataFrame:
+    """Stays that began in one of ``months`` (``YYYY-MM``), by ranges that reach the scan."""
+    starts = [ts_literal(f"{month}-01 00:00:00") for month in months]
+    inside = [(F.col("admitted_at") >= start) & (F.col("admitted_at") < start + F.expr("INTERVAL 1 MONTH")) for start in starts]
+    return admissions.filter(reduce(or_, inside, F.lit(False)))
+
+
+def _month_prints(t: Tables, period: Period) -> dict[str, str]:
+    """For each month of the period with stays: a print of all that its part of the summary is made from."""
+    links = known_links(t.admission_diagnoses, t.diagnoses)
+    coded = links.groupBy("admission_id").agg(_sum_of_hashes("priority", "code").alias("coded"))
+    stays = stays_in_period(t.admissions, period).select(*STAY_COLUMNS).join(coded, "admission_id", "left")
+    months = stays.groupBy(month_text("admitted_at").alias("month")).agg(_sum_of_hashes(*STAY_COLUMNS, "coded").alias("print"), F.count("*").alias("stays"))
+    return {row["month"]: f"{row['stays']}:{row['print']}" for row in months.collect()}  # one row for each month
+
+
+def _sum_of_hashes(*columns: str) -> Column:
+    """The same for the same rows in any order; repeated rows count."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+
 def store_admissions_by_month(t: Tables, location: str) -> int:
     """Store all admissions divided by entry month at ``location`` as a new committed version."""
     store = VersionedTable(t.spark, location)
-    laid_out = t.admissions.withColumn("admit_month", month_text("admitted_at"))
+    laid_out = t.admissions.withColumn("admit_month", month_text("admitted_at")).repartitionByRange("admitted_at")
     return store.write(laid_out, replace=True, partition_by=["admit_month"])
 
 
@@ -120,6 +130,58 @@ def read_period(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> Da
     return stays_in_period(months, period).select(*[f.name for f in ADMISSIONS.fields])
 
 
+def store_diagnosis_links_by_month(t: Tables, location: str) -> int:
+    """Store all diagnosis rows at ``location``, divided by the month their stay began, as a new committed version.
+
+    Each row keeps its stay's entry time, so that a period can be read without the stays. Rows of unknown stays, or of stays without an entry
+    time, are in a folder of their own. Rows are dealt to tasks by time, so a month has few files.
+    """
+    entered = t.admissions.select("admission_id", "admitted_at")
+    dated = t.admission_diagnoses.join(entered, "admission_id", "left")
+    laid_out = dated.withColumn("admit_month", month_text("admitted_at")).repartitionByRange("admitted_at", "admission_id")
+    return VersionedTable(t.spark, location).write(laid_out, replace=True, partition_by=["admit_month"])
+
+
+def read_diagnosis_links(spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Diagnosis rows of the stays that began in ``period``, from the months it touches only."""
+    dated = T.StructField("admitted_at", T.TimestampNTZType()), T.StructField("admit_month", T.StringType())
+    stored = VersionedTable(spark, location).read(schema=T.StructType([*ADMISSION_DIAGNOSES.fields, *dated]))
+    months = stored.filter(F.col("admit_month").isin(period.months()))
+    return months.filter(period.contains("admitted_at")).select(*ADMISSION_DIAGNOSES.names)
+
+
+def diagnosis_links_month_layout(t: Tables, location: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Store all diagnosis rows divided by month at ``location``, then read one period back."""
+    store_diagnosis_links_by_month(t, location)
+    return read_diagnosis_links(t.spark, location, period)
+
+
+def consolidated_admissions(t: Tables, location: str) -> DataFrame:
+    """Merge stays registered more than once, store the result at ``location`` and tell what became of each registration.
+
+    Registrations of one patient with one entry time are one stay, kept under the smallest id. ``{location}/admissions``
+    gets the kept stays, and ``{location}/admission_diagnoses`` (``admission_id, diagnosis_id``) all their diagnoses, once each.
+
+    One row per registration: ``admission_id, kept_admission_id, registrations`` of its stay, and different ``diagnoses`` of all of them.
+    Stays without entry time or patient stand alone.
+    """
+    key = ["patient_id", "admitted_at"]
+    stays = t.admissions.groupBy(*key).agg(F.min("admission_id").alias("kept"), F.count("*").alias("found")).filter("found > 1")
+    ids = t.admissions.select("admission_id", *key).join(stays, key, "left")
+    ids = ids.select("admission_id", F.coalesce("kept", "admission_id").alias("kept_admission_id"), F.coalesce("found", F.lit(1)).cast("long").alias("registrations"))
+
+    kept_ids = ids.select("admission_id", F.col("kept_admission_id"))
+    diagnoses = t.admission_diagnoses.join(kept_ids, "admission_id").select(F.col("kept_admission_id").alias("admission_id"), "diagnosis_id").distinct()
+    admissions = t.admissions.join(ids.filter("admission_id = kept_admission_id"), "admission_id", "left_semi")
+    tables = {name: VersionedTable(t.spark, f"{location}/{name}") for name in ("admissions", "admission_diagnoses")}
+    tables["admission_diagnoses"].write(diagnoses, replace=True)
+    tables["admissions"].write(admissions, replace=True)
+
+    counts = tables["admission_diagnoses"].read().groupBy(F.col("admission_id").alias("kept_admission_id")).agg(F.count("*").alias("diagnoses"))
+    found = ids.join(counts, "kept_admission_id", "left")
+    return found.select("admission_id", "kept_admission_id", "registrations", F.coalesce("diagnoses", F.lit(0)).cast("long").alias("diagnoses"))
+
+
 def readmission_detail_by_period(
     t: Tables,
     location: str,

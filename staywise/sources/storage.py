@@ -17,6 +17,7 @@ or a table format with optimistic concurrency.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = "version bigint, folder string, committed_at string, rows bigint"
+_COMMIT_SCHEMA = (
+    "version bigint, folder string, committed_at string, rows bigint, "
+    "parts array<struct<part: string, folder: string, print: string>>"
+)
 
 
 class TableExists(FileExistsError):
@@ -52,7 +56,7 @@ class VersionedTable:
         self.location = location.rstrip("/")
 
     def commits(self) -> DataFrame:
-        """Commit records: ``version, folder, committed_at, rows`` (empty when nothing is committed)."""
+        """Commit records: ``version, folder, committed_at, rows, parts`` (empty when nothing is committed)."""
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.location}/{_COMMITS}")
         except AnalysisException as err:
@@ -81,7 +85,7 @@ class VersionedTable:
         if rec is None:
             raise FileNotFoundError(f"no committed version at {self.location}")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(rec["folder"])
+        return reader.parquet(*[part["folder"] for part in rec["parts"]] if rec["parts"] else [rec["folder"]])
 
     def write(self, df: DataFrame, replace: bool = False, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version and commit it; returns the new version number.
@@ -98,8 +102,41 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
+        self._commit(version, folder)
+        return version
+
+    def changed_parts(self, prints: Mapping[str, str]) -> list[str]:
+        """The parts in ``prints`` that the newest version lacks or holds with another print."""
+        held = self._parts()
+        return [part for part, print_ in prints.items() if part not in held or held[part]["print"] != print_]
+
+    def has_other_parts(self, prints: Mapping[str, str]) -> bool:
+        """Whether the newest version has parts that ``prints`` doesn't name."""
+        return not self._parts().keys() <= prints.keys()
+
+    def write_parts(self, changed: DataFrame, part: str, prints: Mapping[str, str], all_new: bool = False) -> int:
+        """Commit a version with the parts in ``prints``, each kept under a print of what it was made from.
+
+        ``changed`` has the rows of the parts that :meth:`changed_parts` names, or of all parts if ``all_new``, told apart by its
+        column ``part``. Other parts stay in the folders where they are, and parts that ``prints`` doesn't name are left out.
+        """
+        held, anew = self._parts(), set(prints if all_new else self.changed_parts(prints))
+        version = (self.current_version() or 0) + 1
+        folder = f"{self.location}/v{version:010d}-{uuid.uuid4().hex[:12]}"
+        if anew:
+            changed.write.partitionBy(part).parquet(folder)
+        elif not prints:
+            changed.write.parquet(folder)  # an empty table, whose columns readers still find
+        folders = {p: f"{folder}/{part}={p}" if p in anew else held[p]["folder"] for p in prints}
+        self._commit(version, folder, [(p, folders[p], print_) for p, print_ in prints.items()])
+        return version
+
+    def _parts(self) -> dict:
+        rec = self._current_record()
+        return {part["part"]: part for part in (rec["parts"] or [])} if rec else {}
+
+    def _commit(self, version: int, folder: str, parts: list[tuple[str, str, str]] | None = None) -> None:
+        rows = self.spark.read.parquet(*[place for _, place, _ in parts] if parts else [folder]).count()
         stamp = datetime.now(timezone.utc).isoformat()
-        record = self.spark.createDataFrame([(version, folder, stamp, rows)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, folder, stamp, rows, parts)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.location}/{_COMMITS}")
-        return version

@@ -70,6 +70,32 @@ def test_merge_applies_changes_once(spark, current, earlier):
     assert merged.groupBy("admission_id").count().filter("count > 1").count() == 0
 
 
+def test_merge_rewrites_only_changed_months(spark, current):
+    location = fresh_location(spark, "summary-test")
+    stored.materialize_admission_summary(current, location)
+    store = VersionedTable(spark, location)
+
+    def folders():
+        newest = store.commits().orderBy(F.desc("version")).first()
+        return {part.part: part.folder for part in newest.parts}
+
+    before = folders()
+    march = F.month("admitted_at") == 3
+    links = current.admissions.filter(march).limit(1).select("admission_id")
+    steps = [
+        (current.replace(admissions=current.admissions.filter(~march | (F.col("admission_id") % 5 != 0))), {"2024-03"}),
+        (current.replace(admission_diagnoses=current.admission_diagnoses.join(links, "admission_id", "left_anti")), {"2024-03"}),
+        (current.replace(admissions=current.admissions.filter(~march)), set()),
+        (current.replace(admissions=current.admissions.limit(0)), set()),
+        (current, before.keys()),
+    ]
+    for changed, rewritten in steps:
+        assert _rows(stored.merge_admission_summary(changed, location)) == _rows(admission_summary(changed))
+        after = folders()
+        assert {month for month, folder in after.items() if before.get(month) != folder} == rewritten
+        before = after
+
+
 def test_month_layout_reads_only_period_months(spark, current):
     location = fresh_location(spark, "admissions-by-month")
     got = stored.admissions_month_layout(current, location)
