@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: Documents that one task numbers together, on average.
 _RUN = 2_000
-#: Where there are more sources than slots, those that are due fewer slots than this share theirs.
+#: Sources that are due fewer slots of a round than this share theirs.
 _ALONE = 10
 
 
@@ -27,11 +27,11 @@ def square_root_weights(docs: DataFrame, source: str = "source") -> DataFrame:
 
 
 def whole_shares(weights: Sequence[float], slots: int) -> list[int]:
-    """Weights as numbers of slots, at least one each, that add up to ``slots``; the largest remainders are rounded up."""
-    if len(weights) > slots or any(not 0 < w < math.inf for w in weights):
-        raise ValueError(f"there must be at most {slots} weights, all positive")
-    exact = [(slots - len(weights)) * w / sum(weights) for w in weights]
-    shares = [1 + int(x) for x in exact]
+    """Weights as numbers of slots that add up to ``slots``; the largest remainders are rounded up."""
+    if any(not 0 < w < math.inf for w in weights):
+        raise ValueError("all weights must be positive")
+    exact = [slots * w / sum(weights) for w in weights]
+    shares = [int(x) for x in exact]
     by_rest = sorted(range(len(exact)), key=lambda k: int(exact[k]) - exact[k])
     for k in by_rest[: slots - sum(shares)]:
         shares[k] += 1
@@ -61,8 +61,8 @@ def mix_sources(
     new columns, which replace columns of the same names: ``mix_slot``, the slot of the
     document's block, and ``mix_place``, the characters of its source before it.
 
-    Where there are more sources than ``slots``, small ones share the slots that are due to
-    all of them. There, ``mix_place`` is the characters of all small sources that are due
+    Sources that are due less than a hundredth of a round (``_ALONE`` of 1,000 slots) share the slots that are due to
+    all of them, however many they are. There, ``mix_place`` is the characters of all small sources that are due
     before the document: it stands at a random point between its own release and deadline.
 
     All rows stay. When a source ends, its further slots are empty and the others go on.
@@ -90,10 +90,9 @@ def _key(source: Column) -> Column:
 
 def _split(weights: DataFrame, slots: int) -> tuple[dict[str, float], DataFrame, float]:
     """Weights of the sources with slots of their own and of all small ones together (``small``), the small ones, and their sum."""
-    rows = weights.limit(slots + 1).collect()
-    if len(rows) <= slots:
-        return {r["key"]: r["weight"] for r in rows}, weights.limit(0), 0.0
     least, total = weights.agg(F.min("weight"), F.sum("weight")).first()
+    if total is None:
+        return {}, weights, 0.0
     if not 0 < least <= total < math.inf:
         raise ValueError("all weights must be positive")
     is_small = F.col("weight") * slots < _ALONE * total

@@ -34,6 +34,8 @@ class QualityModel:
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of label 1 among the nearest neighbours of each row of trigram counts."""
+        if not len(self.votes):
+            return np.full(len(counts), 0.5)
         near = _unit(_unit(_damped(counts) * self.rarity) @ self.directions) @ self.vectors.T
         best = np.argpartition(-near, min(self.neighbours, len(self.votes)) - 1, axis=1)[:, : self.neighbours]
         weights = np.maximum(np.take_along_axis(near, best, axis=1), 1e-6).astype(float) ** 8
@@ -46,12 +48,12 @@ def train_quality_model(
     """Learn from at most ``rows`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1), drawn by hash, and their texts.
 
     The model then holds at most ``2 * rows * dimensions`` numbers. Labels that are NULL, or whose
-    document is missing, teach nothing; there must be one that does.
+    document is missing, teach nothing. Without any that does, every text gets the score 0.5.
     """
     known = labels.select("doc_id", F.col("label").cast("double").alias("label")).dropna()
     table = labelled_texts(docs, known, rows).select("text", "label").toArrow()
     if not len(table):
-        raise ValueError("no labelled documents")
+        return QualityModel(np.empty(0), np.empty((0, 0)), np.empty((0, 0)), np.empty(0), neighbours)
     counts = np.concatenate([c for x in table["text"].chunks for c in _trigram_counts(x)])
     damped = _damped(counts)
     rarity = np.log((1 + len(damped)) / (1 + (damped > 0).sum(0))).astype(np.float32) + 1

@@ -1,6 +1,6 @@
 """Passages that repeat across documents, wherever they stand in a text.
 
-Texts are cut into paragraphs of whole sentences. Where a paragraph begins depends only on
+Texts are cut into paragraphs of whole sentences, or of runs of words where there are no full stops. Where a paragraph begins depends only on
 the words around, so a passage is cut alike in every document that has it. MinHash keys in
 bands bring similar paragraphs together, their exact Jaccard similarity decides, and of
 each connected group the first occurrence is kept.
@@ -25,6 +25,8 @@ from .words import Words, mix, text_bytes
 MIN_WORDS = 16
 #: Of the sentences that begin within so many words, at least one begins a paragraph.
 _REACH = 16
+#: Sentences with more words than this are cut before one in so many words.
+_LONG_SENTENCE, _CUT_ONE_IN = 32, 6
 _ROWS = 2
 
 _PARAGRAPH = "doc_id long, start int, stop int, print long, keys array<long>"
@@ -47,14 +49,14 @@ def repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) ->
     cut = partial(_paragraphs, words=similarity.words, bands=bands_for(similarity))
     paragraphs = texts.filter("doc_id is not null").mapInArrow(cut, _PARAGRAPH)
     first = F.min(F.struct("doc_id", "start", "stop")).alias("first")
-    classes = paragraphs.groupBy("print").agg(first, F.count("*").alias("copies")).checkpoint()
+    classes = paragraphs.groupBy("print").agg(first, F.count("*").alias("copies"), F.any_value("keys").alias("keys")).checkpoint()
 
     def texts_of(prints: DataFrame) -> DataFrame:
         places = classes.join(prints, "print", "left_semi").select("print", "first.*")
         said = F.expr("substring(text, start + 1, stop - start)").alias("text")
         return texts.join(places.hint("shuffle_hash"), "doc_id").select("doc_id", "print", said).dropDuplicates(["doc_id", "print"])
 
-    keys = paragraphs.select(F.explode("keys").alias("key"), "print")
+    keys = classes.select(F.explode("keys").alias("key"), "print")
     groups = connected_components(linked_in_buckets(keys, texts_of, similarity)).withColumnRenamed("node", "print")
     linked = classes.join(groups, "print").select("print", "first", "component")
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
@@ -97,7 +99,8 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], words: int, bands: int) -> It
 def _cuts(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, first word and end of each paragraph.
 
-    A sentence of one word belongs to the one before. Of paragraphs with the same end only
+    A sentence of one word belongs to the one before. Where a sentence is longer than ``_LONG_SENTENCE`` words, as in
+    text without full stops, it is also cut before some words, chosen by their hash. Of paragraphs with the same end only
     the shortest counts, so that those of one text aren't similar just because they overlap.
     """
     count = len(words.hashes)
@@ -108,10 +111,12 @@ def _cuts(words: Words, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     opens[1:-1] = np.isin(data[words.ends[:-1] - 1], list(b".!?")) | (breaks[words.starts[1:]] > breaks[words.ends[:-1]])
     opens[:-1] &= ~opens[1:]
     opens[words.bounds] = True
-    starts = np.flatnonzero(opens)
 
     following = np.append(words.hashes, np.zeros(2, np.uint64))
     order = mix(following[:-2] + following[1:-1] * np.uint64(3) + following[2:] * np.uint64(5))
+    lengths = np.diff(np.flatnonzero(opens))
+    opens[:-1] |= np.repeat(lengths > _LONG_SENTENCE, lengths) & (order % np.uint64(_CUT_ONE_IN) == 0)
+    starts = np.flatnonzero(opens)
     order[~opens[:-1]] = np.iinfo(np.uint64).max
     lowest = _sliding(np.minimum, np.append(order, np.full(_REACH, np.iinfo(np.uint64).max)), _REACH)[:count]
     highest = _sliding(np.maximum, np.append(np.zeros(_REACH - 1, np.uint64), lowest), _REACH)[:count]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: Sequenc
     """Learn the ``categories``, columns of ``labels`` with 0 or 1 for each ``doc_id``, in this order.
 
     At most ``rows`` labels are used, drawn by hash. Rows with a NULL label, or whose document
-    is missing, teach nothing. A category without examples gets a probability near 0.
+    is missing, teach nothing. A category without examples, as in an empty table, gets probability 0.
+    Copies of a text are in the same fold.
     """
     known = labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).dropna()
     table = labelled_texts(docs, known, rows).select("text", *categories).toArrow()
@@ -57,7 +59,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, categories: Sequenc
     present = _presence(words, owners, telling, len(truth))
 
     weights, honest = [], np.empty((len(truth), 0))
-    folds = np.arange(len(truth)) % _FOLDS
+    folds = np.array([crc32(text.as_buffer()) % _FOLDS for text in table["text"]], int)
     for column in truth.T:
         inputs, unseen = _inputs(present, honest), np.zeros(len(truth))
         for fold in range(_FOLDS):
@@ -101,7 +103,7 @@ def _telling_words(words: np.ndarray, owners: np.ndarray, truth: np.ndarray, mos
     names, index, totals = np.unique(words, return_inverse=True, return_counts=True)
     telling = [np.empty(0, np.uint64)]
     for column in truth.T:
-        hits, share = np.bincount(index, column[owners], len(names)), column.mean()
+        hits, share = np.bincount(index, column[owners], len(names)), column.sum() / max(len(column), 1)
         spread = np.sqrt(totals * share * (1 - share) * (1 - totals / max(len(truth), 1))) + 0.5
         surprise = np.abs(hits - totals * share) / spread
         best = np.argsort(-surprise)[:most]
@@ -121,12 +123,15 @@ def _inputs(present: np.ndarray, earlier: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return np.where(x == -np.inf, 0.0, 1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
 
 def _logistic(inputs: np.ndarray, truth: np.ndarray, steps: int = 12) -> np.ndarray:
     """Weights of a regularised logistic regression, by Newton's method."""
     weights, penalty = np.zeros(inputs.shape[1]), np.full(inputs.shape[1], 0.5)
+    if not truth.any():
+        weights[-1] = -np.inf  # nothing to learn from: the probability is 0
+        return weights
     for _ in range(steps):
         guess = _sigmoid(inputs @ weights)
         slope = inputs.T @ (guess - truth) + penalty * weights

@@ -8,6 +8,7 @@ it has. An index from one token of each rule finds the rules of a URL.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -71,27 +72,46 @@ def mine_url_rules(labelled: DataFrame, min_support: float = 0.005, min_confiden
 
     ``min_support`` is the least share of labelled URLs that have the combination and its
     verdict, ``min_confidence`` the least share with the verdict among those that have the
-    combination. Returns ``tokens, verdict, confidence, support``; without labels, no rows.
+    combination. Tokens that the same labelled URLs have are one to the miner, since each of them more would double
+    the combinations, and any of them stands for all. Returns ``tokens`` (groups of tokens, of which a URL must have one
+    each), ``verdict, confidence, support``; without labels, no rows.
     """
-    marked = labelled.filter("url is not null and verdict is not null")
-    items = marked.select(F.array_append(url_tokens(F.col("url")), F.concat(F.lit("verdict "), "verdict")).alias("items"))
+    marked = labelled.filter("url is not null and verdict is not null").select(url_tokens(F.col("url")).alias("tokens"), "url", "verdict")
+    groups = _tokens_by_first(marked, min_support)
+    first_of = F.from_json(F.lit(json.dumps({token: first for first, tokens in groups.items() for token in tokens})), "map<string,string>")
+    firsts = F.array_compact(F.array_distinct(F.transform("tokens", lambda token: F.try_element_at(first_of, token))))
+    items = marked.select(F.array_append(firsts, F.concat(F.lit("verdict "), "verdict")).alias("items"))
     rules = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
     verdict = F.col("consequent")[0]
+    tokens_of = F.from_json(F.lit(json.dumps(groups)), "map<string,array<string>>")
     return rules.filter(verdict.startswith("verdict ")).select(
-        F.col("antecedent").alias("tokens"), F.substring(verdict, 9, 99).alias("verdict"), "confidence", "support"
+        F.transform("antecedent", lambda first: F.element_at(tokens_of, first)).alias("tokens"), F.substring(verdict, 9, 99).alias("verdict"), "confidence", "support"
     )
 
 
+def _tokens_by_first(marked: DataFrame, min_support: float) -> dict[str, list[str]]:
+    """Tokens of at least the least share of URLs, grouped by the URLs that have them, under the first of each group.
+
+    There are no more of them than a URL has tokens on average, divided by ``min_support``.
+    """
+    least = marked.count() * min_support
+    urls = F.sum(F.xxhash64("url").cast("decimal(20,0)")).alias("urls")
+    counts = marked.select("url", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("count"), urls)
+    groups = counts.filter(F.col("count") >= least).groupBy("count", "urls").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return {row["tokens"][0]: row["tokens"] for row in groups.collect()}
+
+
 def apply_url_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The verdict of the surest mined rule for each distinct ``url`` that has all tokens of one.
+    """The verdict of the surest mined rule for each distinct ``url`` that has a token of each of its groups.
 
-    Rules are indexed by their longest token. Of equally sure rules the one with more support
-    decides, then the one with fewer tokens. Returns ``url, verdict, tokens`` of the deciding rule.
+    Rules are indexed by the group of their longest token. Of equally sure rules the one with more support
+    decides, then the one with fewer groups. Returns ``url, verdict, tokens`` of the deciding rule.
     """
-    by_length = F.array_sort(F.transform("tokens", lambda x: F.struct((-F.length(x)).alias("n"), x.alias("token"))))
-    index = rules.withColumn("token", by_length[0]["token"])
+    by_length = F.array_sort(F.transform("tokens", lambda group: F.struct((-F.length(group[0])).alias("n"), group.alias("group"))))
+    index = rules.withColumn("token", F.explode(by_length[0]["group"]))
     tokens = urls.select("url").filter("url is not null").distinct().withColumn("own", url_tokens(F.col("url")))
-    found = tokens.withColumn("token", F.explode("own")).join(index, "token").filter(F.size(F.array_except("tokens", "own")) == 0)
+    found = tokens.withColumn("token", F.explode("own")).join(index, "token")
+    found = found.filter(F.forall("tokens", lambda group: F.arrays_overlap(group, "own")))
     surest = F.struct("confidence", "support", (-F.size("tokens")).alias("n"), "verdict", "tokens")
     best = found.groupBy("url").agg(F.max(surest).alias("best"))
     return best.select("url", "best.verdict", "best.tokens")

@@ -128,6 +128,15 @@ def test_passages_are_found_inside_other_text(spark):
     assert all(texts[r.doc_id][r.start : r.stop] in texts[0] for r in found)
 
 
+def test_passages_are_found_in_text_without_full_stops(spark):
+    rng = random.Random(8)
+    said = lambda count: sentences(rng, count).replace(".", "")
+    passage = said(120)
+    docs = [(i, f"{said(60)} {passage if i < 8 else ''} {said(60)}") for i in range(30)]
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(1, 8)) and {r.kept_doc_id for r in found} == {0}
+
+
 def test_near_vectors_equal_direct_comparison(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))

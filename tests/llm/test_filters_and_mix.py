@@ -1,5 +1,6 @@
 """URL verdicts, benchmark passages and source mixes on small made-up rows."""
 
+import math
 import random
 import re
 
@@ -105,3 +106,27 @@ def test_more_sources_than_slots_share_what_is_due_to_them(spark):
     begun = [r.source == "big" for r in found if r.mix_slot < 20]
     assert 60 <= sum(begun) <= 80 and 90 <= len(begun) - sum(begun) <= 170
     assert mix_sources(docs, square_root_weights(docs), slots=40).count() == 700
+
+
+@pytest.mark.parametrize("sources", [1, 40, 701, 5000])
+def test_sources_keep_to_their_weights_over_many_rounds(spark, sources):
+    """One source is due three in ten blocks, and the others share the rest unevenly."""
+    weights = {"big": 0.3 * sources} | {f"s{k}": 0.7 * (0.5 + (k % 11) / 10) for k in range(sources)}
+    total, chars, size = sum(weights.values()), 300_000, 99
+    rows = [(source, k) for source, weight in weights.items() for k in range(math.ceil(1.3 * chars * weight / total / (size + 1)) + 1)]
+    docs = spark.createDataFrame([(i, "x" * size, source) for i, (source, _) in enumerate(rows)], "doc_id long, text string, source string")
+    block = 1_000
+    order = [r.source for r in mix_sources(docs, weights, block_chars=block, slots=100).select("source").collect()]
+    placed = 0
+    for at, source in enumerate(order[: chars // (size + 1)], 1):
+        placed += source == "big"
+        assert abs(placed - at * weights["big"] / total) * (size + 1) < 2 * block + 0.01 * at * (size + 1)
+
+
+def test_fields_that_all_urls_share_are_mined_as_one(spark):
+    """Thirty fields would have a thousand million combinations."""
+    fields = "&".join(f"f{k}=1" for k in range(30))
+    rows = [(i, f"https://h{i % 40}.com/{'bad' if i % 4 == 0 else 'good'}/{i}?{fields}") for i in range(4_000)]
+    rules = [UrlRule(f"h{k}.com", "/bad/", "block") for k in range(20)] + [UrlRule(f"h{k}.com", "/", "allow") for k in range(20)]
+    found = judge_urls(spark.createDataFrame(rows + rows[:9], "page_id long, url string"), rules).collect()
+    assert len(found) == 4_009 and all(r.verdict == ("block" if r.page_id % 4 == 0 else "allow") for r in found)

@@ -69,3 +69,12 @@ def test_toxic_words_are_learned_and_later_categories_use_earlier_ones(spark):
     for row in docs.filter("doc_id >= 900").withColumn("found", toxicity(F.col("text"), model)).collect():
         assert (row.found.insult >= 0.5) == (row.insult == 1)
         assert row.doc_id == 5002 or (row.found.threat >= 0.5) == (row.threat == 1)
+
+
+def test_models_without_labels_judge_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    quality = train_quality_model(docs, labels)
+    toxic = train_toxicity_model(docs, labels, ["label"])
+    found = docs.select(quality_score(docs["text"], quality).alias("q"), toxicity(docs["text"], toxic)["label"].alias("t")).collect()
+    assert [(r.q, r.t) for r in found] == [(0.5, 0.0)] * 3
