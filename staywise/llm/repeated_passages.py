@@ -26,7 +26,7 @@ MIN_WORDS = 16
 #: Of the sentences that begin within so many words, at least one begins a paragraph.
 _REACH = 16
 #: Sentences with more words than this are cut before one in so many words.
-_LONG_SENTENCE, _CUT_ONE_IN = 32, 6
+_LONG_SENTENCE, _CUT_ONE_IN = 80, 12
 _ROWS = 2
 
 _PARAGRAPH = "doc_id long, start int, stop int, print long, keys array<long>"
@@ -49,14 +49,14 @@ def repeated_passages(docs: DataFrame, similarity: Similarity = Similarity()) ->
     cut = partial(_paragraphs, words=similarity.words, bands=bands_for(similarity))
     paragraphs = texts.filter("doc_id is not null").mapInArrow(cut, _PARAGRAPH)
     first = F.min(F.struct("doc_id", "start", "stop")).alias("first")
-    classes = paragraphs.groupBy("print").agg(first, F.count("*").alias("copies"), F.any_value("keys").alias("keys")).checkpoint()
+    classes = paragraphs.groupBy("print").agg(first, F.count("*").alias("copies")).checkpoint()
 
     def texts_of(prints: DataFrame) -> DataFrame:
         places = classes.join(prints, "print", "left_semi").select("print", "first.*")
         said = F.expr("substring(text, start + 1, stop - start)").alias("text")
         return texts.join(places.hint("shuffle_hash"), "doc_id").select("doc_id", "print", said).dropDuplicates(["doc_id", "print"])
 
-    keys = classes.select(F.explode("keys").alias("key"), "print")
+    keys = paragraphs.select(F.explode("keys").alias("key"), "print")
     groups = connected_components(linked_in_buckets(keys, texts_of, similarity)).withColumnRenamed("node", "print")
     linked = classes.join(groups, "print").select("print", "first", "component")
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
