@@ -1,12 +1,14 @@
 """Reports on diagnoses and age against a plain Python reading of the same tables."""
 
+from calendar import monthrange
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from staywise import jobs
+from staywise import Tables, jobs
+from staywise.plans.patients import patient_age_bands
 
 START, END = datetime(2024, 1, 1), datetime(2024, 12, 31)
 
@@ -37,11 +39,14 @@ def early(spark, folder):
 
 
 def band(born: date | None, today: date) -> str:
+    """Ages count months of 30 days, so a birthday can come a day early."""
     if born is None:
         return "60+ anos"
-    age = today.year - born.year - ((today.month, today.day) < (born.month, born.day))
+    borrow = today.day < born.day
+    months = 12 * (today.year - born.year) + today.month - born.month - borrow
+    days = today.day - born.day + borrow * monthrange(born.year, born.month)[1]
     edges = [(18, "0-17 anos"), (30, "18-29 anos"), (45, "30-44 anos"), (60, "45-59 anos")]
-    return next((name for edge, name in edges if age < edge), "60+ anos")
+    return next((name for edge, name in edges if months * 30 + days < 360 * edge), "60+ anos")
 
 
 def test_codes_of_each_stay(spark, folder, rows, codes):
@@ -66,10 +71,10 @@ def test_principal_diagnoses_of_readmitted_stays(spark, folder, codes, early):
     assert {k: n for k, n in found.items() if k != (None, None)} == {k: n for k, n in expected.items() if k != (None, None)}
 
 
-def test_age_bands(spark, folder, rows):
-    today = date.today()
+@pytest.mark.parametrize("today", [date(2025, 1, 1), date(2024, 2, 29), date(2024, 3, 30)])
+def test_age_bands(spark, folder, rows, today):
     expected = Counter((p["patient_id"], band(p["birth_date"], today)) for p in rows("patients"))
-    assert Counter(map(tuple, jobs.patient_age_bands(spark, folder).collect())) == expected
+    assert Counter(map(tuple, patient_age_bands(Tables.load(spark, folder), today).collect())) == expected
 
 
 def test_detail_export_and_period_layout_agree(spark, folder):
