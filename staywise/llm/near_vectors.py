@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,18 +44,18 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95, cell_size: int =
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other vectors linked
     directly), ``component_id`` (smallest ``vec_id`` that links lead to, its own included) and
     ``kept`` (whether that is its own). Vectors that are NULL or zero, hold NULL or
-    non-finite numbers, or differ in length from most, are linked with nothing. Equal
-    vectors are compared once for all.
+    non-finite numbers are linked with nothing. Vectors of each length are compared among
+    themselves. Equal vectors are compared once for all.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = rows.filter(_usable(F.col("embedding")))
-    size = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = usable.filter(F.size("embedding") == (size["size"] if size else 0)).withColumn("print", F.xxhash64("embedding"))
+    usable = rows.filter(_usable(F.col("embedding"))).withColumn("print", F.xxhash64("embedding"))
     distinct = usable.groupBy("print").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
     ).checkpoint()
 
-    links = _links(distinct, least, cell_size, sample).checkpoint()
+    sizes = sorted(r["size"] for r in distinct.select(F.size("embedding").alias("size")).distinct().collect())
+    alike = [distinct.filter(F.size("embedding") == size) for size in sizes] or [distinct]
+    links = reduce(DataFrame.union, [_links(vectors, least, cell_size, sample) for vectors in alike]).checkpoint()
     groups = connected_components(links.select("first", "lowest")).toDF("first", "component")
     counts = links.groupBy("first").agg(F.sum("links").alias("links"))
     classes = distinct.select("print", "first", "copies").join(counts, "first", "left").join(groups, "first", "left").select(
@@ -64,7 +64,7 @@ def near_vector_groups(vectors: DataFrame, least: float = 0.95, cell_size: int =
         F.coalesce("component", "first").alias("component"),
     )
     linked = usable.select("vec_id", "print").join(classes, "print").select("vec_id", "links", "component")
-    alone = rows.select("vec_id", "embedding").filter(~_usable(F.col("embedding")) | (F.size("embedding") != (size["size"] if size else 0)))
+    alone = rows.filter(~_usable(F.col("embedding")))
     every = linked.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id"))
     return every.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
 

@@ -154,6 +154,12 @@ def test_near_vectors_equal_direct_comparison(spark):
     assert near_vector_groups(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), *((k, [float(k), 1.0, 0.0]) for k in range(3, 9)), (9, [-1.0, 0.0]), (10, [2.0])]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found if r.vec_id in (1, 2, 9, 10)} == {1: (1, 1), 2: (1, 1), 9: (0, 9), 10: (0, 10)}
+
+
 def test_near_vectors_of_a_group_that_spans_dozens_of_cells(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "_BLOCK", 250)
     rng = np.random.default_rng(2)
