@@ -6,10 +6,9 @@ sketch: its shingles are dealt to parts by their hash, and each part holds the X
 its shingles' hashes. One differing shingle changes one part at most, so the number of
 differing parts never exceeds the size of the symmetric difference. The threshold bounds
 that difference for documents of a size band; with more parts than the bound, two linked
-documents agree in whole parts, and equal parts are joined. Of larger sets only 40 parts
-are joined; that these all differ in spite of a link happens at the threshold about once
-in a hundred million times, and such a link is missed. Parity sketches of single bits
-then rule out pairs that differ too much, and exact similarity decides on the others.
+documents agree in whole parts, and equal parts are joined, so no link is missed. Parity
+sketches of single bits then rule out pairs that differ too much, and exact similarity
+decides on the others.
 """
 
 from __future__ import annotations
@@ -196,9 +195,6 @@ def _part_keys(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
 
 
 _SKETCH_BITS = 1024
-#: Keys of a large set in a band. Linked sets agree in over a third of their parts, so they miss each
-#: other once in a hundred million times.
-_ENOUGH = 40
 #: Each size band ends at this multiple of its start.
 _BAND = 1.5
 
@@ -235,7 +231,7 @@ def _sketch(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         if parts - len(names) > spare:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
             names, values = np.concatenate((names, empty)), np.concatenate((values, np.zeros(len(empty), np.uint64)))
-        keys.append(mix(values + mix(names + np.uint64(low << 32)))[:_ENOUGH])
+        keys.append(mix(values + mix(names + np.uint64(low << 32))))
     return np.concatenate([np.empty(0, np.uint64), *keys])
 
 

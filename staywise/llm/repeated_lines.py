@@ -5,7 +5,9 @@ equal. All such pairs are found by deletion neighbourhoods: a line's variants ar
 line itself and the line without each of its words, and lines within one edit have a
 variant in common. One edit leaves the first or the last half of a line as it was, so
 only lines that share a half with another one are expanded into variants. Variants are
-compared by hash, and the words themselves decide in the end.
+compared by a hash that is quick to make but blind to the order of some words. The words
+themselves decide in the end, and where they refute the earliest candidate, the line is
+compared again by hashes of its words in order.
 """
 
 from __future__ import annotations
@@ -72,9 +74,29 @@ def _near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.min("print").alias("a"), F.max("print").alias("b")).filter("a != b").select("half")
     places = halves.join(shared, "half").groupBy("print").agg(F.min(_place()).alias("first")).select("first.*")
     texts = _texts(docs, places).checkpoint()
+    variants = texts.select("doc_id", "line", F.inline(_variants(F.split("said", " "))))
+    judged = _judged(_partners(variants), texts).checkpoint()
+    repeats, misled = judged.filter("near").drop("near"), judged.filter("not near").drop("near")
+    if misled.isEmpty():
+        return repeats
+    ordered = _in_order(variants, misled, texts)
+    return repeats.union(_judged(_partners(ordered), texts).filter("near").drop("near"))
+
+
+def _judged(partners: DataFrame, texts: DataFrame) -> DataFrame:
+    """Say for each line whether it is within one edit of its partner, as ``near``."""
     earlier = texts.select(_place().alias("partner"), F.col("said").alias("before"))
-    both = _partners(texts).join(texts, ["doc_id", "line"]).join(earlier, "partner")
-    return both.filter(_within_one_edit(F.split("said", " "), F.split("before", " "))).select("doc_id", "line")
+    both = partners.join(texts, ["doc_id", "line"]).join(earlier, "partner")
+    return both.select("doc_id", "line", _within_one_edit(F.split("said", " "), F.split("before", " ")).alias("near"))
+
+
+def _in_order(variants: DataFrame, misled: DataFrame, texts: DataFrame) -> DataFrame:
+    """The variants that ``misled`` lines share with others, with a hash that depends on the order of all words."""
+    marked = variants.join(misled.withColumn("misled", F.lit(True)), ["doc_id", "line"], "left")
+    shared = marked.groupBy("variant").agg(F.max("misled").alias("misled"), (F.min(_place()) != F.max(_place())).alias("shared"))
+    rest = variants.join(shared.filter("misled and shared"), "variant", "left_semi").join(texts, ["doc_id", "line"])
+    left = F.filter(F.split("said", " "), lambda _, k: k != F.col("gap"))
+    return rest.select("doc_id", "line", F.xxhash64(left).alias("variant"), "gap")
 
 
 def _halves() -> Column:
@@ -98,13 +120,12 @@ def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     return texts.filter("said is not null").groupBy("doc_id", "line").agg(F.min("said").alias("said"))
 
 
-def _partners(texts: DataFrame) -> DataFrame:
+def _partners(variants: DataFrame) -> DataFrame:
     """For each line the earliest one before it that has a variant in common with it, as ``partner``.
 
     Lines of equal length are within one edit when they are equal without the word at one
     gap; lines of different length, when one is equal to the other without a word.
     """
-    variants = texts.select("doc_id", "line", F.inline(_variants(F.split("said", " "))))
     by_gap = variants.groupBy("variant", "gap").agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
     whole = F.col("gap") < 0
     shared = by_gap.groupBy("variant").agg(

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from staywise.llm import near_vectors
+from staywise.llm import near_duplicates, near_vectors
 from staywise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from staywise.llm.near_vectors import near_vector_groups
 from staywise.llm.repeated_lines import drop_repeated_lines
@@ -58,6 +58,26 @@ def test_near_duplicates_equal_direct_comparison(spark, texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_linked_sets_share_a_key_wherever_they_differ():
+    similarity, rng = Similarity(), np.random.default_rng(4)
+    for size in (30, 300, 3000, 30_000):
+        full = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        spread = (full >> np.uint64(11)) % np.uint64(997)
+        for order in (np.arange(len(full)), np.argsort(spread), *(np.argsort((full >> np.uint64(11)) % np.uint64(m)) for m in range(size // 5, size // 2, size // 10))):
+            part = np.sort(full[order[len(full) // 5 :]])  # the shingles that it lacks stand together in some order
+            keys = near_duplicates._sketch(full, similarity), near_duplicates._sketch(part, similarity)
+            assert len(np.intersect1d(*keys))
+
+
+def test_linked_sets_share_a_key_when_their_first_parts_all_differ():
+    similarity, rng = Similarity(), np.random.default_rng(6)
+    full = np.unique(rng.integers(0, 2**63, 1000, dtype=np.uint64))
+    for parts in range(200, 450):
+        part = full[(full >> np.uint64(11)) % np.uint64(parts) >= 40]
+        if similarity.largest(len(part)) >= len(full):
+            assert len(np.intersect1d(near_duplicates._sketch(full, similarity), near_duplicates._sketch(part, similarity)))
+
+
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     docs = spark.createDataFrame([(2, "a b c d e f", 1), (1, "A b c d e f", 2), (3, None, 3), (4, "", 4)], "doc_id long, text string, print int")
     assert sorted(map(tuple, drop_near_duplicates(docs).collect())) == [(1, "A b c d e f", 2), (3, None, 3), (4, "", 4)]
@@ -100,6 +120,12 @@ def test_repeated_lines_equal_direct_comparison(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_lines_with_the_same_pairs_of_words_in_another_order_hide_no_repeat(spark):
+    said = ["k a b a c a m", "k a c a b a m", "k a c a b a n", "k a c a b a", "k a b a c a n n"]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: said[0], 1: said[1], 4: said[4]}
+
+
 def test_copies_go_with_their_short_lines(spark):
     text = "Title\n\none two three four five six\n \n\n你好世界你好世界\nEnd."
     rows = [(1, text), (2, text), (3, f"{text}\nNew end."), (4, "你好世界你好世界"), (5, "\n \n")]
