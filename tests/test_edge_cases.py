@@ -232,7 +232,10 @@ def test_comorbidities_of_leading_diagnoses(t):
     with pytest.raises(ValueError):
         dxp.comorbidities_of_leading_diagnoses(t, k=0)
     with pytest.raises(ValueError):
-        dxp.comorbidities_of_leading_diagnoses(t, codes=[f"Z{i:02d}" for i in range(dxp.MAX_ANCHORS + 1)])
+        dxp.comorbidities_of_leading_diagnoses(t, codes=[None])
+    for count in (100, dxp.SMALL_LIST):
+        many = dxp.comorbidities_of_leading_diagnoses(t, codes=["I50", "J18", *(f"Z{i}" for i in range(count))])
+        assert sorted(map(tuple, many.collect())) == rows
 
 
 def test_comorbidities_count_stays_once_and_keep_case(t, spark):
