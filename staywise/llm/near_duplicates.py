@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = texts.mapInArrow(partial(_fingerprints, words=similarity.words), "doc_id long, n_shingles long, print long")
+    sets = texts.mapInArrow(partial(_fingerprints, words=similarity.words), "doc_id long, n_shingles long, print long").checkpoint()
     classes = sets.filter("print is not null").groupBy("print").agg(F.min("doc_id").alias("first_id"))
 
     keys = texts.select("text").mapInArrow(partial(_part_keys, similarity=similarity), "print long, keys array<long>")
