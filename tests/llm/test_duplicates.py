@@ -92,6 +92,28 @@ def one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:k] + b[k + 1 :] == a for k in range(len(b)))
 
 
+def test_texts_are_brought_together_only_where_sketches_allow_a_link(spark, monkeypatch):
+    rng = random.Random(3)
+    said = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = said(60)
+    rows = [(k, f"{shared} {said(60)}") for k in range(10)]  # all have parts in common, but none is linked
+    copied = said(120)
+    rows += [(10, copied), (11, f"{copied} more")]
+    asked, linked_in_buckets = [], near_duplicates.linked_in_buckets
+
+    def watched(keys, texts_of, similarity):
+        def found(prints):
+            asked.append(prints.count())
+            return texts_of(prints)
+
+        return linked_in_buckets(keys, found, similarity)
+
+    monkeypatch.setattr(near_duplicates, "linked_in_buckets", watched)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {**{k: k for k in range(11)}, 11: 10}
+    assert asked == [12, 2, 0]
+
+
 def test_repeated_lines_equal_direct_comparison(spark):
     rng, docs = random.Random(5), []
     pool = [sentences(rng, rng.choice([3, 5, 6, 9, 17])).split(" ") for _ in range(30)] + [["a"] * 6, ["a"] * 7, ["a"] * 9]
