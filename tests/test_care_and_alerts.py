@@ -156,3 +156,15 @@ def test_a_late_stay_withdraws_the_pair_it_falls_into(spark, odd):
         alert_feed(arrivals, log, checkpoint, Period("2024-01-01", "2024-12-31")).trigger(availableNow=True).start().awaitTermination()
         held.append(sorted((r.admission_id, r.next_admission_id, r.gap_days) for r in current_alerts(spark, log).collect()))
     assert held == [[(1, 2, 5)], [(1, 3, 1), (3, 2, 3)], [(1, 3, 1), (3, 2, 3)]]
+
+
+def test_alerts_follow_many_patients_at_once(spark, odd):
+    start = datetime(2024, 3, 1)
+    rows = [(2 * p + k, p, start + 5 * k * DAY, start + (5 * k + 1) * DAY, 1, start) for p in range(3000) for k in range(2)]
+    landing, log, checkpoint = (fresh_location(spark, name) for name in ("arrivals", "alerts", "alerts-checkpoint"))
+    spark.createDataFrame(rows, odd.admissions.schema).write.parquet(landing)
+    arrivals = spark.readStream.schema(odd.admissions.schema).parquet(landing)
+    query = alert_feed(arrivals, log, checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert {(r.patient_id, r.admission_id, r.gap_days) for r in current_alerts(spark, log).collect()} == {(p, 2 * p, 4) for p in range(3000)}
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1024
