@@ -4,7 +4,7 @@ import re
 
 from staywise import Tables
 from staywise.operators.dealing import dealt
-from staywise.plans.diagnoses import comorbidities_of_leading_diagnoses
+from staywise.plans.diagnoses import comorbidities_of_leading_diagnoses, stay_diagnosis_facts
 from staywise.sources.tables import SCHEMAS
 
 
@@ -28,3 +28,8 @@ def test_tables_are_dealt_to_as_many_tasks_as_their_rows_need(spark):
 def test_codes_of_a_stay_are_gathered_once_for_all_anchors(spark, capsys):
     plan = _plan(comorbidities_of_leading_diagnoses(_empty_tables(spark), codes=["I10", "E11"]), capsys)
     assert len(re.findall(r"Scan ExistingRDD\[admission_id#\d+L,diagnosis_id#", plan)) == 1
+
+
+def test_patients_are_looked_up_before_stays_become_many_rows(spark, capsys):
+    plan = _plan(stay_diagnosis_facts(_empty_tables(spark)), capsys)
+    assert 0 < plan.index("Join [admission_id#") < plan.index("Join [patient_id#")
