@@ -11,12 +11,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import DEFAULT_GAP, DEFAULT_PERIOD, Gap, Period, ts_literal
 from ..functions.time import month_text
+from ..operators.dealing import dealt
 from ..operators.diagnoses import admission_summary, known_links
 from ..operators.episodes import STAY_COLUMNS, stays_in_period
 from ..operators.sequence import DEFAULT_SPLIT, KeySplit
@@ -165,19 +166,22 @@ def consolidated_admissions(t: Tables, location: str) -> DataFrame:
     One row per registration: ``admission_id, kept_admission_id, registrations`` of its stay, and different ``diagnoses`` of all of them.
     Stays without entry time or patient stand alone.
     """
-    key = ["patient_id", "admitted_at"]
-    stays = t.admissions.groupBy(*key).agg(F.min("admission_id").alias("kept"), F.count("*").alias("found")).filter("found > 1")
-    ids = t.admissions.select("admission_id", *key).join(stays, key, "left")
-    ids = ids.select("admission_id", F.coalesce("kept", "admission_id").alias("kept_admission_id"), F.coalesce("found", F.lit(1)).cast("long").alias("registrations"))
-
-    kept_ids = ids.select("admission_id", F.col("kept_admission_id"))
-    diagnoses = t.admission_diagnoses.join(kept_ids, "admission_id").select(F.col("kept_admission_id").alias("admission_id"), "diagnosis_id").distinct()
+    alone = F.when(F.col("patient_id").isNull() | F.col("admitted_at").isNull(), F.col("admission_id"))
+    stay = Window.partitionBy("patient_id", "admitted_at", alone)
+    ids = t.admissions.select(
+        "admission_id", F.min("admission_id").over(stay).alias("kept_admission_id"), F.count("*").over(stay).alias("registrations")
+    )
+
+    links = t.admission_diagnoses.count()
+    by_stay = dealt(t.admission_diagnoses.select("admission_id", "diagnosis_id"), "admission_id", links)
+    moved = by_stay.join(ids.select("admission_id", "kept_admission_id"), "admission_id")
+    diagnoses = dealt(moved.select(F.col("kept_admission_id").alias("admission_id"), "diagnosis_id"), "admission_id", links).distinct()
     admissions = t.admissions.join(ids.filter("admission_id = kept_admission_id"), "admission_id", "left_semi")
     tables = {name: VersionedTable(t.spark, f"{location}/{name}") for name in ("admissions", "admission_diagnoses")}
     tables["admission_diagnoses"].write(diagnoses, replace=True)
     tables["admissions"].write(admissions, replace=True)
 
-    counts = tables["admission_diagnoses"].read().groupBy(F.col("admission_id").alias("kept_admission_id")).agg(F.count("*").alias("diagnoses"))
+    counts = dealt(tables["admission_diagnoses"].read(), "admission_id", links).groupBy(F.col("admission_id").alias("kept_admission_id")).agg(F.count("*").alias("diagnoses"))
     found = ids.join(counts, "kept_admission_id", "left")
     return found.select("admission_id", "kept_admission_id", "registrations", F.coalesce("diagnoses", F.lit(0)).cast("long").alias("diagnoses"))
 

@@ -1,9 +1,12 @@
 """How much of the work of large tables lands in one task, read from Spark's plans."""
 
 import re
+from functools import partial
+from pathlib import Path
 
 from staywise import Tables
 from staywise.operators.dealing import dealt
+from staywise.plans import stored
 from staywise.plans.diagnoses import comorbidities_of_leading_diagnoses, stay_diagnosis_facts
 from staywise.sources.tables import SCHEMAS
 
@@ -33,3 +36,12 @@ def test_codes_of_a_stay_are_gathered_once_for_all_anchors(spark, capsys):
 def test_patients_are_looked_up_before_stays_become_many_rows(spark, capsys):
     plan = _plan(stay_diagnosis_facts(_empty_tables(spark)), capsys)
     assert 0 < plan.index("Join [admission_id#") < plan.index("Join [patient_id#")
+
+
+def test_merged_stays_are_dealt_by_the_number_of_their_diagnoses(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stored, "dealt", partial(dealt, per_task=10))
+    stays = spark.range(500).selectExpr("id admission_id", "id div 2 patient_id", "timestamp_ntz'2024-03-01' admitted_at", "timestamp_ntz'2024-03-02' discharged_at", "1L specialty_id", "timestamp_ntz'2024-03-02' recorded_at")
+    links = spark.range(500).selectExpr("id admission_id", "id diagnosis_id", "'P' priority")
+    found = stored.consolidated_admissions(Tables.of(spark, admissions=stays, admission_diagnoses=links), str(tmp_path))
+    assert {tuple(r) for r in found.collect()} == {(k, k // 2 * 2, 2, 2) for k in range(500)}
+    assert len(list(Path(tmp_path, "admission_diagnoses").rglob("*.parquet"))) > 20
