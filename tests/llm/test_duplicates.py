@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from staywise.llm import near_duplicates, near_vectors
+from staywise.llm import near_duplicates, near_vectors, repeated_lines
 from staywise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from staywise.llm.near_vectors import near_vector_groups
 from staywise.llm.repeated_lines import drop_repeated_lines
@@ -148,6 +148,23 @@ def test_lines_with_the_same_pairs_of_words_in_another_order_hide_no_repeat(spar
     assert {r.doc_id: r.text for r in found.collect()} == {0: said[0], 1: said[1], 4: said[4]}
 
 
+def test_only_lines_that_may_have_a_partner_are_moved_with_their_text(spark, monkeypatch):
+    rng, moved, sift = random.Random(9), [], repeated_lines.sift
+    rows = [(k, "\n".join(sentences(rng, 12) for _ in range(5))) for k in range(200)]
+    rows += [(200, "one two three four five six"), (201, "one two three four five seven")]
+
+    def watched(rows, wanted, *keys):
+        found = sift(rows, wanted, *keys)
+        if "said" in found.columns:
+            moved.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_lines, "sift", watched)
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(201))
+    assert len(moved) == 1 and 2 <= moved[0] < 50
+
+
 def test_copies_go_with_their_short_lines(spark):
     text = "Title\n\none two three four five six\n \n\n你好世界你好世界\nEnd."
     rows = [(1, text), (2, text), (3, f"{text}\nNew end."), (4, "你好世界你好世界"), (5, "\n \n")]
