@@ -202,6 +202,20 @@ def test_passages_are_found_in_text_without_full_stops(spark):
     assert {r.doc_id for r in found} == set(range(1, 8)) and {r.kept_doc_id for r in found} == {0}
 
 
+def test_more_places_than_fit_every_task_lead_to_the_same_texts(spark, monkeypatch, texts):
+    rng = random.Random(10)
+    passage = sentences(rng, 80).replace("w1", "é你")
+    rows = [(i, f"ü {sentences(rng, 40)} {passage.replace('w2', 'w3', i % 3)} {sentences(rng, 40)}") for i in range(12)]
+    docs = spark.createDataFrame(rows + [(i + 100, text) for i, text in texts], "doc_id long, text string")
+    found = lambda: [sorted(map(tuple, f(docs).collect())) for f in (repeated_passages, near_duplicate_groups)]
+    expected = found()
+    monkeypatch.setattr(near_duplicates, "_FEW", 0)
+    asked, sift = [], near_duplicates.sift
+    monkeypatch.setattr(near_duplicates, "sift", lambda rows, *a: asked.append(rows.columns) or sift(rows, *a))
+    assert found() == expected and expected[0]
+    assert ["doc_id", "text"] in asked
+
+
 def test_near_vectors_equal_direct_comparison(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
